@@ -344,3 +344,23 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, root: str | None = N
     root = root or f"{shared_work_dir(spark)}/warehouse"
     return warehouse.refresh_warehouse(spark, _loans(spark, tables_dir), _payments(spark, tables_dir),
                                        root)
+
+
+# ------------------------------------------------------------------ loan changes
+
+def loan_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loan dimension after applying every landed loan change row to it."""
+    from ledgerlake.plans.upsert import loan_upsert as apply_changes
+    from ledgerlake.sources.raw import read_loan_changes
+
+    merged, _ = apply_changes(_dim_loans(spark, tables_dir), read_loan_changes(spark, tables_dir))
+    return merged
+
+
+def loan_change_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest loan changes that do not parse, with their reason."""
+    from ledgerlake.plans.upsert import loan_upsert as apply_changes
+    from ledgerlake.sources.raw import read_loan_changes
+
+    _, bad = apply_changes(_dim_loans(spark, tables_dir), read_loan_changes(spark, tables_dir))
+    return bad
