@@ -364,3 +364,35 @@ def loan_change_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     _, bad = apply_changes(_dim_loans(spark, tables_dir), read_loan_changes(spark, tables_dir))
     return bad
+
+
+# ------------------------------------------------------------- terms and contract
+
+def schedule_delinquency(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Delinquency against each loan's instalment schedule, as of the newest payment landing day."""
+    from ledgerlake.plans.schedule import schedule_delinquency as report
+
+    if as_of is None:
+        as_of = latest_landing_date(spark, tables_dir)
+    return report(_dim_loans(spark, tables_dir), _fct(spark, tables_dir), as_of)
+
+
+def loan_schedule_status(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Per-loan instalment, amounts due and paid, and days past due."""
+    from ledgerlake.plans.schedule import loan_schedule_status as status
+
+    if as_of is None:
+        as_of = latest_landing_date(spark, tables_dir)
+    return status(_dim_loans(spark, tables_dir), _fct(spark, tables_dir), as_of)
+
+
+def customers_with_inconsistent_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlake.plans.schedule import customers_with_inconsistent_payments as report
+
+    return report(_dim_loans(spark, tables_dir), _fct(spark, tables_dir))
+
+
+def raw_schema_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlake.plans.validation import raw_schema_validation as validate
+
+    return validate(_loans(spark, tables_dir), _payments(spark, tables_dir))
