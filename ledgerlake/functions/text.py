@@ -34,7 +34,7 @@ def _java_class(ranges: list[tuple[int, int]]) -> str:
 
 
 WS_CLASS = _java_class(WHITESPACE_RANGES)
-TRIM_PATTERN = f"^{WS_CLASS}+|{WS_CLASS}+$"
+WS_CHARS = "".join(chr(c) for lo, hi in WHITESPACE_RANGES for c in range(lo, hi + 1))
 
 # Decimal number text: optional sign, digits with an optional point and
 # fraction (or a point and fraction), then an optional exponent.
@@ -46,7 +46,7 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 def trim_ws(c: Column) -> Column:
     """Remove leading and trailing white space, including tabs, newlines and Unicode spaces."""
-    return F.regexp_replace(c, TRIM_PATTERN, "")
+    return F.btrim(c, F.lit(WS_CHARS))
 
 
 def parse_number(c: Column) -> Column:

@@ -48,9 +48,23 @@ def ingest_payments(df: DataFrame) -> DataFrame:
     return check_schema(df, RAW_PAYMENTS, "payment events")
 
 
+def spread_coarse_input(df: DataFrame) -> DataFrame:
+    """Spread an input that scans as fewer tasks than the cluster has cores.
+
+    Landed tables normally arrive as many files and scan in parallel; a table
+    held in one or two large row groups would otherwise be parsed by one or
+    two cores. The check costs nothing at run time and adds the redistribution
+    only for such coarse inputs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One landed Parquet table from a tables directory."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_coarse_input(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
 def read_loan_records(spark: SparkSession, tables_dir: str) -> DataFrame:
