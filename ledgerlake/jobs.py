@@ -57,6 +57,11 @@ def _fct(spark, d):
     return star.fct_payments(_stg_payments(spark, d), _dim_loans(spark, d))
 
 
+# Queries that use only payment_id, loan_id, amount and timestamp_utc of the
+# fact read the staged payments instead: the same rows and values, without
+# the join that adds customer_id.
+
+
 # ------------------------------------------------------------------- raw landing
 
 def ingest_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,32 +211,32 @@ def eligible_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def eligible_loan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return delinquency.eligible_loan_payments(_fct(spark, tables_dir), _dim_loans(spark, tables_dir))
+    return delinquency.eligible_loan_payments(_stg_payments(spark, tables_dir), _dim_loans(spark, tables_dir))
 
 
 def payment_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return delinquency.payment_gaps(_fct(spark, tables_dir), _dim_loans(spark, tables_dir))
+    return delinquency.payment_gaps(_stg_payments(spark, tables_dir), _dim_loans(spark, tables_dir))
 
 
 def loan_delinquency_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return delinquency.loan_delinquency_flags(_fct(spark, tables_dir), _dim_loans(spark, tables_dir))
+    return delinquency.loan_delinquency_flags(_stg_payments(spark, tables_dir), _dim_loans(spark, tables_dir))
 
 
 def rpt_delinquency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return delinquency.rpt_delinquency(_fct(spark, tables_dir), _dim_loans(spark, tables_dir))
+    return delinquency.rpt_delinquency(_stg_payments(spark, tables_dir), _dim_loans(spark, tables_dir))
 
 
 def delinquency_rate_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return delinquency.delinquency_rate_by_channel(_fct(spark, tables_dir), _dim_loans(spark, tables_dir))
+    return delinquency.delinquency_rate_by_channel(_stg_payments(spark, tables_dir), _dim_loans(spark, tables_dir))
 
 
 def delinquency_by_origination_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return delinquency.delinquency_by_origination_year(_fct(spark, tables_dir),
+    return delinquency.delinquency_by_origination_year(_stg_payments(spark, tables_dir),
                                                        _dim_loans(spark, tables_dir))
 
 
 def approx_payment_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return delinquency.approx_payment_gap_quantiles(_fct(spark, tables_dir),
+    return delinquency.approx_payment_gap_quantiles(_stg_payments(spark, tables_dir),
                                                     _dim_loans(spark, tables_dir))
 
 
@@ -242,19 +247,19 @@ def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payments_without_loan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.payments_without_loan(_fct(spark, tables_dir), _dim_loans(spark, tables_dir))
+    return reports.payments_without_loan(_stg_payments(spark, tables_dir), _dim_loans(spark, tables_dir))
 
 
 def fact_date_keys_not_in_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.fact_date_keys_not_in_calendar(_fct(spark, tables_dir), dim_dates(spark, tables_dir))
+    return reports.fact_date_keys_not_in_calendar(star.with_payment_date_key(_stg_payments(spark, tables_dir)), dim_dates(spark, tables_dir))
 
 
 def fact_loan_ids_not_in_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.fact_loan_ids_not_in_dim(_fct(spark, tables_dir), _dim_loans(spark, tables_dir))
+    return reports.fact_loan_ids_not_in_dim(_stg_payments(spark, tables_dir), _dim_loans(spark, tables_dir))
 
 
 def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.source_freshness(_dim_loans(spark, tables_dir), _fct(spark, tables_dir))
+    return reports.source_freshness(_dim_loans(spark, tables_dir), _stg_payments(spark, tables_dir))
 
 
 def latest_landing_date(spark: SparkSession, tables_dir: str) -> _dt.date | None:
@@ -267,11 +272,11 @@ def freshness_by_age(spark: SparkSession, tables_dir: str, as_of: _dt.date | str
     """Source ages at ``as_of``; by default at the day the newest payment file landed."""
     if as_of is None:
         as_of = latest_landing_date(spark, tables_dir)
-    return reports.freshness_by_age(_dim_loans(spark, tables_dir), _fct(spark, tables_dir), as_of)
+    return reports.freshness_by_age(_dim_loans(spark, tables_dir), _stg_payments(spark, tables_dir), as_of)
 
 
 def payment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.payment_coverage(_fct(spark, tables_dir))
+    return reports.payment_coverage(_stg_payments(spark, tables_dir))
 
 
 def loans_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,16 +284,16 @@ def loans_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payments_by_month_and_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.payments_by_month_and_product(_fct(spark, tables_dir), _dim_loans(spark, tables_dir),
+    return reports.payments_by_month_and_product(_stg_payments(spark, tables_dir), _dim_loans(spark, tables_dir),
                                                  dim_dates(spark, tables_dir))
 
 
 def customer_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.customer_payment_totals(_fct(spark, tables_dir))
+    return reports.customer_payment_totals(_stg_payments(spark, tables_dir), _dim_loans(spark, tables_dir))
 
 
 def payments_outside_loan_term(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.payments_outside_loan_term(_fct(spark, tables_dir), _dim_loans(spark, tables_dir))
+    return reports.payments_outside_loan_term(_stg_payments(spark, tables_dir), _dim_loans(spark, tables_dir))
 
 
 def late_payment_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,7 +329,7 @@ stg_payments_row_count = _check(quality.stg_payments_row_count, "payments")
 
 
 def fct_payments_referential_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.fct_payments_referential_integrity(_fct(spark, tables_dir), _dim_loans(spark, tables_dir))
+    return quality.fct_payments_referential_integrity(_stg_payments(spark, tables_dir), _dim_loans(spark, tables_dir))
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,7 +379,7 @@ def schedule_delinquency(spark: SparkSession, tables_dir: str, as_of=None) -> Da
 
     if as_of is None:
         as_of = latest_landing_date(spark, tables_dir)
-    return report(_dim_loans(spark, tables_dir), _fct(spark, tables_dir), as_of)
+    return report(_dim_loans(spark, tables_dir), _stg_payments(spark, tables_dir), as_of)
 
 
 def loan_schedule_status(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -383,13 +388,13 @@ def loan_schedule_status(spark: SparkSession, tables_dir: str, as_of=None) -> Da
 
     if as_of is None:
         as_of = latest_landing_date(spark, tables_dir)
-    return status(_dim_loans(spark, tables_dir), _fct(spark, tables_dir), as_of)
+    return status(_dim_loans(spark, tables_dir), _stg_payments(spark, tables_dir), as_of)
 
 
 def customers_with_inconsistent_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerlake.plans.schedule import customers_with_inconsistent_payments as report
 
-    return report(_dim_loans(spark, tables_dir), _fct(spark, tables_dir))
+    return report(_dim_loans(spark, tables_dir), _stg_payments(spark, tables_dir))
 
 
 def raw_schema_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

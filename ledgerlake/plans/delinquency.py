@@ -5,7 +5,9 @@ are measured, and only when they have a measurable gap (at least two
 payments, one of them timed). Time before the first payment and after the
 last is not considered; amounts and terms play no part.
 
-Report queries go through ``daily_gap_summary``: payments are reduced to one
+The functions take the payment rows (the payment fact, or the staged
+payments, which hold the same rows and the columns used here: payment_id,
+loan_id, amount, timestamp_utc). Report queries go through ``daily_gap_summary``: payments are reduced to one
 row per (loan, day) *before* they meet the loan dimension, so the join, the
 window and the shuffle see at most one row per loan and day even for a loan
 that carries a large share of all payments.
@@ -31,17 +33,17 @@ def eligible_loans(dim_loans: DataFrame, statuses: Sequence[str] = ELIGIBLE_STAT
     return dim_loans.where(F.col("status").isin(list(statuses)))
 
 
-def eligible_loan_payments(fct: DataFrame, dim_loans: DataFrame) -> DataFrame:
-    """Fact payments of eligible loans with the loan's product, status and term."""
-    j = join_matched(fct.select("payment_id", "loan_id", "amount", "timestamp_utc"),
+def eligible_loan_payments(payments: DataFrame, dim_loans: DataFrame) -> DataFrame:
+    """Payments of eligible loans with the loan's product, status and term."""
+    j = join_matched(payments.select("payment_id", "loan_id", "amount", "timestamp_utc"),
                      eligible_loans(dim_loans), "loan_id", ["product_type", "status", "term_months"])
     return j.select("payment_id", "loan_id", "product_type", "status", "term_months", "amount",
                     "timestamp_utc")
 
 
-def payment_gaps(fct: DataFrame, dim_loans: DataFrame) -> DataFrame:
+def payment_gaps(payments: DataFrame, dim_loans: DataFrame) -> DataFrame:
     """Each eligible payment with the previous payment's time and the calendar days since it."""
-    e = eligible_loan_payments(fct, dim_loans).select(
+    e = eligible_loan_payments(payments, dim_loans).select(
         "loan_id", "product_type", "payment_id", "timestamp_utc")
     g = event_gaps(e, "loan_id", "timestamp_utc", "payment_id")
     return g.select("loan_id", "product_type", "payment_id", "timestamp_utc",
@@ -49,7 +51,7 @@ def payment_gaps(fct: DataFrame, dim_loans: DataFrame) -> DataFrame:
                     F.col("days_since_prev").cast("int").alias("days_since_prev"))
 
 
-def loan_delinquency_flags(fct: DataFrame, dim_loans: DataFrame,
+def loan_delinquency_flags(payments: DataFrame, dim_loans: DataFrame,
                            max_gap_days: int = MAX_GAP_DAYS,
                            loan_columns: Sequence[str] = ("product_type",)) -> DataFrame:
     """Per measurable eligible loan: ``is_delinquent_30`` = 1 when some gap exceeds the threshold.
@@ -57,7 +59,7 @@ def loan_delinquency_flags(fct: DataFrame, dim_loans: DataFrame,
     A loan is measurable when it has at least two payments and at least one
     non-NULL payment time (then its second payment has a previous time).
     """
-    summary = daily_gap_summary(fct.select("loan_id", "timestamp_utc"), "loan_id", "timestamp_utc")
+    summary = daily_gap_summary(payments.select("loan_id", "timestamp_utc"), "loan_id", "timestamp_utc")
     measurable = summary.where((F.col("n_events") >= 2) & (F.col("n_timed") >= 1))
     loans = eligible_loans(dim_loans).select("loan_id", *loan_columns)
     flagged = measurable.join(loans, "loan_id").select(
@@ -67,30 +69,30 @@ def loan_delinquency_flags(fct: DataFrame, dim_loans: DataFrame,
     return flagged
 
 
-def rpt_delinquency(fct: DataFrame, dim_loans: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
+def rpt_delinquency(payments: DataFrame, dim_loans: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
     """Delinquency rate by product: total and delinquent measurable loans, percent to 2 places."""
-    return rate_by_group(loan_delinquency_flags(fct, dim_loans, max_gap_days), "product_type",
+    return rate_by_group(loan_delinquency_flags(payments, dim_loans, max_gap_days), "product_type",
                          "is_delinquent_30")
 
 
-def delinquency_rate_by_channel(fct: DataFrame, dim_loans: DataFrame,
+def delinquency_rate_by_channel(payments: DataFrame, dim_loans: DataFrame,
                                 max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
     """The same rate grouped by origination channel (NULL forms its own group)."""
-    flags = loan_delinquency_flags(fct, dim_loans, max_gap_days, ("origination_channel",))
+    flags = loan_delinquency_flags(payments, dim_loans, max_gap_days, ("origination_channel",))
     return rate_by_group(flags, "origination_channel", "is_delinquent_30")
 
 
-def delinquency_by_origination_year(fct: DataFrame, dim_loans: DataFrame,
+def delinquency_by_origination_year(payments: DataFrame, dim_loans: DataFrame,
                                     max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
     """The rate by product within each origination-year cohort."""
-    flags = loan_delinquency_flags(fct, dim_loans, max_gap_days, ("product_type", "origination_date"))
+    flags = loan_delinquency_flags(payments, dim_loans, max_gap_days, ("product_type", "origination_date"))
     flags = flags.withColumn("origination_year", F.year("origination_date").cast("int"))
     out = rate_by_group(flags, ["origination_year", "product_type"], "is_delinquent_30")
     return out.select("origination_year", "product_type", "total_loans", "delinquent_loans",
                       "delinquency_rate_pct")
 
 
-def gap_histogram(fct: DataFrame, dim_loans: DataFrame) -> DataFrame:
+def gap_histogram(payments: DataFrame, dim_loans: DataFrame) -> DataFrame:
     """Per product and gap length in days: how many measured payment gaps have that length.
 
     Built from the per-(loan, day) summary: a day with n timed payments adds
@@ -98,7 +100,7 @@ def gap_histogram(fct: DataFrame, dim_loans: DataFrame) -> DataFrame:
     equal to their distance. This is the multiset of ``payment_gaps`` days,
     computed without a per-payment window.
     """
-    daily = (fct.where(F.col("timestamp_utc").isNotNull())
+    daily = (payments.where(F.col("timestamp_utc").isNotNull())
              .groupBy("loan_id", F.to_date("timestamp_utc").alias("day"))
              .agg(F.count(F.lit(1)).alias("n")))
     loans = eligible_loans(dim_loans).select("loan_id", "product_type")
@@ -112,7 +114,7 @@ def gap_histogram(fct: DataFrame, dim_loans: DataFrame) -> DataFrame:
             .groupBy("product_type", "gap").agg(F.sum("w").cast("long").alias("gap_count")))
 
 
-def approx_payment_gap_quantiles(fct: DataFrame, dim_loans: DataFrame,
+def approx_payment_gap_quantiles(payments: DataFrame, dim_loans: DataFrame,
                                  quantiles: Sequence[float] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Per product: number of measured gaps and their p50, p90 and p99 in days.
 
@@ -121,7 +123,7 @@ def approx_payment_gap_quantiles(fct: DataFrame, dim_loans: DataFrame,
     its cumulative counts are exact (the value at rank ceil(q * n)), which
     is within any approximation tolerance.
     """
-    h = gap_histogram(fct, dim_loans)
+    h = gap_histogram(payments, dim_loans)
     by_gap = Window.partitionBy("product_type").orderBy("gap")
     whole = Window.partitionBy("product_type")
     c = (h.withColumn("cum", F.sum("gap_count").over(by_gap.rowsBetween(Window.unboundedPreceding, 0)))

@@ -51,7 +51,11 @@ def _payment_metrics() -> list[Column]:
 
 
 def _referential_metrics(fct: DataFrame, dim_loans: DataFrame) -> DataFrame:
-    """Orphan and total fact rows, with payments pre-counted per loan id before the join."""
+    """Orphan and total fact rows, with payments pre-counted per loan id before the join.
+
+    Only loan_id is read, so the staged payments (same rows and ids as the
+    fact) can stand in for the fact.
+    """
     per_loan = fct.groupBy("loan_id").agg(F.count(F.lit(1)).alias("n"))
     known = dim_loans.select("loan_id").distinct().withColumn("_known", F.lit(True))
     j = per_loan.join(known, "loan_id", "left")

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import landing_date, parse_utc_timestamp
+from ledgerlake.functions.dates import date_key, landing_date, parse_utc_timestamp
 from ledgerlake.operators.joins import find_orphans, keys_not_in
 
 
@@ -63,14 +63,14 @@ def loans_by_product(stg_loans: DataFrame) -> DataFrame:
         F.sum("principal_amount").alias("total_principal"))
 
 
-def payments_by_month_and_product(fct: DataFrame, dim_loans: DataFrame, dim_dates: DataFrame) -> DataFrame:
+def payments_by_month_and_product(payments: DataFrame, dim_loans: DataFrame, dim_dates: DataFrame) -> DataFrame:
     """Monthly payment count and amount by loan product, through the star schema.
 
     Payments are first summed per (loan, date key), which removes the skew of
     a loan with very many payments before the joins.
     """
-    per_loan_day = (fct.where(F.col("payment_date_key").isNotNull())
-                    .groupBy("loan_id", "payment_date_key")
+    per_loan_day = (payments.where(F.col("timestamp_utc").isNotNull())
+                    .groupBy("loan_id", date_key(F.col("timestamp_utc")).alias("payment_date_key"))
                     .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"),
                          F.count("amount").alias("n_amt")))
     j = (per_loan_day.join(dim_loans.select("loan_id", "product_type"), "loan_id")
@@ -83,27 +83,38 @@ def payments_by_month_and_product(fct: DataFrame, dim_loans: DataFrame, dim_date
                       F.when(F.col("_n_amt") > 0, F.col("total_amount")).alias("total_amount"))
 
 
-def customer_payment_totals(fct: DataFrame) -> DataFrame:
-    """Per customer: payment count, summed amount and first and last payment time."""
-    return (fct.where(F.col("customer_id").isNotNull())
-            .groupBy("customer_id")
-            .agg(F.count(F.lit(1)).alias("payment_count"), F.sum("amount").alias("total_amount"),
-                 F.min("timestamp_utc").alias("first_payment"),
-                 F.max("timestamp_utc").alias("last_payment")))
+def customer_payment_totals(payments: DataFrame, dim_loans: DataFrame) -> DataFrame:
+    """Per customer: payment count, summed amount and first and last payment time.
 
-
-def payments_outside_loan_term(fct: DataFrame, dim_loans: DataFrame) -> DataFrame:
+    Payments are summed per loan first (partially combined on the map side),
+    so the join to the loans sees one row per loan however many payments a
+    loan has; the per-customer totals then combine the loan totals.
+    """
+    per_loan = payments.groupBy("loan_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"), F.count("amount").alias("n_amt"),
+        F.min("timestamp_utc").alias("first"), F.max("timestamp_utc").alias("last"))
+    j = per_loan.join(dim_loans.where(F.col("customer_id").isNotNull())
+                      .select("loan_id", "customer_id"), "loan_id")
+    out = j.groupBy("customer_id").agg(
+        F.sum("n").cast("long").alias("payment_count"), F.sum("amt").alias("total_amount"),
+        F.sum("n_amt").alias("_n_amt"), F.min("first").alias("first_payment"),
+        F.max("last").alias("last_payment"))
+    return out.select("customer_id", "payment_count",
+                      F.when(F.col("_n_amt") > 0, F.col("total_amount")).alias("total_amount"),
+                      "first_payment", "last_payment")
+
+
+def payments_outside_loan_term(payments: DataFrame, dim_loans: DataFrame) -> DataFrame:
     """Payments dated before their loan's origination or after its maturity.
 
     Maturity is the origination date plus term_months calendar months, the day
-    clamped to the end of a shorter month.
+    clamped to the end of a shorter month. The customer is the loan's.
     """
     loans = dim_loans.where(F.col("term_months").isNotNull()).select(
-        "loan_id", "origination_date",
+        "loan_id", "customer_id", "origination_date",
         F.add_months("origination_date", F.col("term_months")).alias("maturity_date"))
-    p = (fct.where(F.col("timestamp_utc").isNotNull())
-         .select("payment_id", "loan_id", "customer_id",
-                 F.to_date("timestamp_utc").alias("payment_date"))
+    p = (payments.where(F.col("timestamp_utc").isNotNull())
+         .select("payment_id", "loan_id", F.to_date("timestamp_utc").alias("payment_date"))
          .join(loans, "loan_id"))
     position = (F.when(F.col("payment_date") < F.col("origination_date"), "before_origination")
                 .when(F.col("payment_date") > F.col("maturity_date"), "after_maturity"))

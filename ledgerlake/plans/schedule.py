@@ -46,11 +46,11 @@ def _months_due(origination: Column, as_of: Column, term: Column) -> Column:
     return F.least(F.greatest(k, F.lit(0)), term)
 
 
-def loan_schedule_status(dim_loans: DataFrame, fct: DataFrame, as_of: _dt.date | str,
+def loan_schedule_status(dim_loans: DataFrame, payments: DataFrame, as_of: _dt.date | str,
                          statuses=ELIGIBLE_STATUSES) -> DataFrame:
     """Per loan with usable terms: instalment, instalments due, paid, shortfall and days past due."""
     as_of_c = F.lit(str(as_of)).cast("date")
-    paid = (fct.where(F.col("timestamp_utc").isNotNull() & (F.to_date("timestamp_utc") <= as_of_c)
+    paid = (payments.where(F.col("timestamp_utc").isNotNull() & (F.to_date("timestamp_utc") <= as_of_c)
                       & (F.col("amount") > 0))
             .groupBy("loan_id").agg(F.sum("amount").alias("amount_paid")))
     loans = dim_loans.where(F.col("status").isin(list(statuses))
@@ -78,9 +78,9 @@ def loan_schedule_status(dim_loans: DataFrame, fct: DataFrame, as_of: _dt.date |
         (dpd > DAYS_PAST_DUE_LIMIT).cast("int").alias("is_delinquent_30"))
 
 
-def schedule_delinquency(dim_loans: DataFrame, fct: DataFrame, as_of: _dt.date | str) -> DataFrame:
+def schedule_delinquency(dim_loans: DataFrame, payments: DataFrame, as_of: _dt.date | str) -> DataFrame:
     """Per product: loans measured against their schedule, those over 30 days past due, and the rate."""
-    status = loan_schedule_status(dim_loans, fct, as_of)
+    status = loan_schedule_status(dim_loans, payments, as_of)
     rates = rate_by_group(status, "product_type", "is_delinquent_30")
     extra = status.groupBy("product_type").agg(
         F.round(F.sum("shortfall"), 2).alias("total_shortfall"),
@@ -88,21 +88,20 @@ def schedule_delinquency(dim_loans: DataFrame, fct: DataFrame, as_of: _dt.date |
     return rates.join(extra, "product_type").orderBy(F.col("product_type").asc_nulls_last())
 
 
-def customers_with_inconsistent_payments(dim_loans: DataFrame, fct: DataFrame) -> DataFrame:
+def customers_with_inconsistent_payments(dim_loans: DataFrame, payments: DataFrame) -> DataFrame:
     """Customers with payments that contradict their loan's terms, counted by kind.
 
     Kinds: before origination; after maturity (origination + term months);
     zero or negative amount; more than twice the contractual instalment.
-    Only payments that resolve to a loan and a customer are considered.
+    Only payments that resolve to a loan with a customer are considered.
     """
-    loans = dim_loans.select(
-        "loan_id", "origination_date",
+    loans = dim_loans.where(F.col("customer_id").isNotNull()).select(
+        "loan_id", "customer_id", "origination_date",
         F.add_months("origination_date", F.col("term_months")).alias("maturity_date"),
         instalment(F.col("principal_amount"), F.col("interest_rate"), F.col("term_months"))
         .alias("instalment"))
-    p = (fct.where(F.col("customer_id").isNotNull())
-         .select("payment_id", "loan_id", "customer_id", "amount",
-                 F.to_date("timestamp_utc").alias("payment_date"))
+    p = (payments.select("payment_id", "loan_id", "amount",
+                         F.to_date("timestamp_utc").alias("payment_date"))
          .join(loans, "loan_id"))
     d = F.col("payment_date")
     flags = {

@@ -30,7 +30,7 @@ from ledgerlake.functions.text import (
     parse_int,
     parse_number,
 )
-from ledgerlake.operators.dedup import nulls_last, winning_positions
+from ledgerlake.operators.dedup import first_per_key, nulls_last, winning_positions
 from ledgerlake.schemas import LOAN_TEXT_COLUMNS, STG_LOAN_COLUMNS, STG_PAYMENT_COLUMNS
 
 POSITION = ["source_file", "line_number"]
@@ -146,8 +146,20 @@ def loan_rejects_from_tagged(tagged: DataFrame) -> DataFrame:
 
 
 def stg_loans(raw: DataFrame) -> DataFrame:
-    """Typed loans, one per loan_id: the first row in file order, when it parses."""
-    return stg_loans_from_tagged(tag_loans(raw))
+    """Typed loans, one per loan_id: the first row in file order, when it parses.
+
+    Rows are parsed on the map side and the first row per loan_id is taken
+    with one partially combined aggregate that carries the parsed values and
+    the outcome; no row-level join is needed when the rejects are not wanted.
+    """
+    parsed = (parsed_loan_columns(drop_missing_keys(raw))
+              .withColumn("product_missing", F.col("product_type").isNull())
+              .withColumn("reject_reason", loan_parse_reason())
+              .select(*[c.alias(n) for c, n in zip(staged_loan_select(), STG_LOAN_COLUMNS)],
+                      *POSITION, "reject_reason"))
+    first = first_per_key(parsed, "loan_id", [F.col("source_file"), F.col("line_number")],
+                          [*STG_LOAN_COLUMNS[1:], "reject_reason"])
+    return first.where(F.col("reject_reason").isNull()).select(*STG_LOAN_COLUMNS)
 
 
 def loan_rejects(raw: DataFrame) -> DataFrame:
@@ -251,8 +263,19 @@ def payment_rejects_from_tagged(tagged: DataFrame) -> DataFrame:
 
 
 def stg_payments(raw: DataFrame) -> DataFrame:
-    """Typed payments, one per payment_id, with UTC times and flattened JSON fields."""
-    return stg_payments_from_tagged(tag_payments(raw))
+    """Typed payments, one per payment_id, with UTC times and flattened JSON fields.
+
+    Lines are parsed on the map side; the kept line per payment_id, with its
+    parsed values and outcome, comes out of one partially combined aggregate
+    (identical repeated lines collapse there too).
+    """
+    parsed = (parsed_payment_columns(raw)
+              .withColumn("reject_reason", payment_parse_reason())
+              .select(*[c.alias(n) for c, n in zip(staged_payment_select(), STG_PAYMENT_COLUMNS)],
+                      "timestamp", *POSITION, "reject_reason"))
+    first = first_per_key(parsed, "payment_id", payment_order(),
+                          [*STG_PAYMENT_COLUMNS[1:], "reject_reason"])
+    return first.where(F.col("reject_reason").isNull()).select(*STG_PAYMENT_COLUMNS)
 
 
 def payment_rejects(raw: DataFrame) -> DataFrame:
