@@ -401,3 +401,15 @@ def raw_schema_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerlake.plans.validation import raw_schema_validation as validate
 
     return validate(_loans(spark, tables_dir), _payments(spark, tables_dir))
+
+
+def quarantined_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records that break the landing contract, one row each with its violations."""
+    from ledgerlake.plans.validation import quarantined_records as quarantine_of
+
+    return quarantine_of(raw_schema_validation(spark, tables_dir))
+
+
+def payment_gap_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product and gap length in days, the number of consecutive-payment gaps."""
+    return delinquency.gap_histogram(_stg_payments(spark, tables_dir), _dim_loans(spark, tables_dir))
