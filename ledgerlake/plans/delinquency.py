@@ -134,3 +134,53 @@ def approx_payment_gap_quantiles(payments: DataFrame, dim_loans: DataFrame,
     return (c.groupBy("product_type")
             .agg(F.max("total").cast("long").alias("gap_count"), *aggs)
             .select("product_type", "gap_count", *names))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+def _with_gaps() -> str:
+    from ledgerlake.plans.star import WITH_STAR_SQL
+    return WITH_STAR_SQL + """,
+eligible_loans AS (SELECT * FROM dim_loans WHERE status IN ('active', 'default', 'charged_off')),
+eligible_loan_payments AS (
+  SELECT f.payment_id, f.loan_id, l.product_type, l.status, l.term_months, f.amount, f.timestamp_utc
+  FROM fct_payments f JOIN eligible_loans l ON f.loan_id = l.loan_id),
+payment_gaps AS (
+  SELECT loan_id, product_type, payment_id, timestamp_utc, prev_payment,
+         CAST(date_diff('day', CAST(prev_payment AS DATE), CAST(timestamp_utc AS DATE)) AS INTEGER)
+           AS days_since_prev
+  FROM (SELECT *, lag(timestamp_utc) OVER (PARTITION BY loan_id
+                    ORDER BY timestamp_utc NULLS LAST, payment_id NULLS LAST) AS prev_payment
+        FROM eligible_loan_payments)),
+flags AS (
+  SELECT loan_id, product_type,
+         CAST(max(CASE WHEN days_since_prev > 60 THEN 1 ELSE 0 END) AS INTEGER) AS is_delinquent_30
+  FROM payment_gaps GROUP BY loan_id, product_type
+  HAVING count(prev_payment) > 0)
+"""
+
+
+WITH_GAPS_SQL = _with_gaps()
+
+ELIGIBLE_LOANS_SQL = WITH_GAPS_SQL + "SELECT * FROM eligible_loans"
+ELIGIBLE_LOAN_PAYMENTS_SQL = WITH_GAPS_SQL + "SELECT * FROM eligible_loan_payments"
+PAYMENT_GAPS_SQL = WITH_GAPS_SQL + "SELECT * FROM payment_gaps"
+LOAN_DELINQUENCY_FLAGS_SQL = WITH_GAPS_SQL + "SELECT * FROM flags"
+RPT_DELINQUENCY_SQL = WITH_GAPS_SQL + """
+SELECT product_type, count(*) AS total_loans, CAST(sum(is_delinquent_30) AS BIGINT) AS delinquent_loans,
+       round(sum(is_delinquent_30) / count(*) * 100, 2) AS delinquency_rate_pct
+FROM flags GROUP BY product_type ORDER BY product_type NULLS LAST"""
+DELINQUENCY_RATE_BY_CHANNEL_SQL = WITH_GAPS_SQL + """
+SELECT l.origination_channel, count(*) AS total_loans, CAST(sum(f.is_delinquent_30) AS BIGINT) AS delinquent_loans,
+       round(sum(f.is_delinquent_30) / count(*) * 100, 2) AS delinquency_rate_pct
+FROM flags f JOIN dim_loans l ON f.loan_id = l.loan_id
+GROUP BY l.origination_channel ORDER BY l.origination_channel NULLS LAST"""
+DELINQUENCY_BY_ORIGINATION_YEAR_SQL = WITH_GAPS_SQL + """
+SELECT CAST(year(l.origination_date) AS INTEGER) AS origination_year, f.product_type, count(*) AS total_loans,
+       CAST(sum(f.is_delinquent_30) AS BIGINT) AS delinquent_loans,
+       round(sum(f.is_delinquent_30) / count(*) * 100, 2) AS delinquency_rate_pct
+FROM flags f JOIN dim_loans l ON f.loan_id = l.loan_id
+GROUP BY 1, 2 ORDER BY 1, 2"""
+PAYMENT_GAP_HISTOGRAM_SQL = WITH_GAPS_SQL + """
+SELECT product_type, days_since_prev AS gap, count(*) AS gap_count
+FROM payment_gaps WHERE days_since_prev IS NOT NULL GROUP BY 1, 2"""

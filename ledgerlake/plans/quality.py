@@ -235,3 +235,53 @@ def quality_report(stg_loans: DataFrame, stg_payments: DataFrame, fct: DataFrame
     return (lm.select(F.inline(F.array(*loan_rows)))
             .unionByName(pm.select(F.inline(F.array(*payment_rows))))
             .unionByName(rm.select(F.inline(F.array(*referential_rows)))))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+def _star() -> str:
+    from ledgerlake.plans.star import WITH_STAR_SQL
+    return WITH_STAR_SQL
+
+
+STG_LOANS_NO_NULL_IDS_SQL = _star() + """
+SELECT count(*) FILTER (WHERE loan_id IS NULL) = 0 AS passed,
+       count(*) FILTER (WHERE loan_id IS NULL) AS null_count FROM stg_loans"""
+STG_LOANS_UNIQUE_IDS_SQL = _star() + """
+SELECT count(*) = count(DISTINCT loan_id) AS passed, count(*) AS total, count(DISTINCT loan_id) AS "distinct"
+FROM stg_loans"""
+STG_LOANS_POSITIVE_PRINCIPAL_SQL = _star() + """
+SELECT count(*) FILTER (WHERE principal_amount <= 0) = 0 AS passed,
+       count(*) FILTER (WHERE principal_amount <= 0) AS non_positive_count FROM stg_loans"""
+STG_LOANS_VALID_INTEREST_RATE_SQL = _star() + """
+SELECT count(*) FILTER (WHERE interest_rate < 0 OR interest_rate > 100) = 0 AS passed,
+       count(*) FILTER (WHERE interest_rate < 0 OR interest_rate > 100) AS out_of_range_count FROM stg_loans"""
+STG_LOANS_VALID_PRODUCT_TYPE_SQL = _star() + """
+SELECT count(*) = 0 AS passed, count(*) AS invalid_count,
+       coalesce(string_agg(CASE WHEN t IS NULL THEN 'null' ELSE '"' || t || '"' END, ', '
+                           ORDER BY t NULLS FIRST), 'none') AS invalid_types
+FROM (SELECT DISTINCT product_type AS t FROM stg_loans
+      WHERE product_type IS NULL OR product_type NOT IN ('personal', 'auto', 'mortgage', 'student'))"""
+STG_LOANS_FRESHNESS_SQL = _star() + """
+SELECT count(*) > 0 AS passed, max(origination_date) AS newest_record, count(*) AS row_count FROM stg_loans"""
+STG_LOANS_ROW_COUNT_SQL = _star() + """
+SELECT count(*) BETWEEN 1000 AND 50000 AS passed, count(*) AS row_count FROM stg_loans"""
+STG_PAYMENTS_NO_NULL_IDS_SQL = _star() + """
+SELECT count(*) FILTER (WHERE payment_id IS NULL) = 0 AS passed,
+       count(*) FILTER (WHERE payment_id IS NULL) AS null_count FROM stg_payments"""
+STG_PAYMENTS_UNIQUE_IDS_SQL = _star() + """
+SELECT count(*) = count(DISTINCT payment_id) AS passed, count(*) AS total,
+       count(DISTINCT payment_id) AS "distinct" FROM stg_payments"""
+STG_PAYMENTS_POSITIVE_AMOUNT_SQL = _star() + """
+SELECT count(*) FILTER (WHERE amount <= 0) = 0 AS passed,
+       count(*) FILTER (WHERE amount <= 0) AS non_positive_count FROM stg_payments"""
+STG_PAYMENTS_FRESHNESS_SQL = _star() + """
+SELECT count(*) > 0 AS passed, max(timestamp_utc) AS newest_record, count(*) AS row_count FROM stg_payments"""
+STG_PAYMENTS_ROW_COUNT_SQL = _star() + """
+SELECT count(*) BETWEEN 10000 AND 500000 AS passed, count(*) AS row_count FROM stg_payments"""
+FCT_PAYMENTS_REFERENTIAL_INTEGRITY_SQL = _star() + """
+SELECT true AS passed, orphan_count, total_payments,
+       round_even(orphan_count / greatest(total_payments, 1) * 100, 2) AS orphan_pct
+FROM (SELECT count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim_loans l WHERE l.loan_id = f.loan_id))
+               AS orphan_count,
+             count(*) AS total_payments FROM fct_payments f)"""

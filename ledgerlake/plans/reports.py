@@ -156,3 +156,49 @@ def reject_summary(loan_rejects: DataFrame, payment_rejects: DataFrame) -> DataF
     pays = payment_rejects.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("rejected_rows")) \
         .select(F.lit("stg_payments").alias("table_name"), "reject_reason", "rejected_rows")
     return loans.unionByName(pays)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+def _star() -> str:
+    from ledgerlake.plans.star import WITH_STAR_SQL
+    return WITH_STAR_SQL
+
+
+ORPHAN_PAYMENTS_SQL = _star() + "SELECT * FROM fct_payments WHERE customer_id IS NULL"
+PAYMENTS_WITHOUT_LOAN_SQL = _star() + """
+SELECT payment_id, loan_id, amount, timestamp_utc FROM fct_payments f
+WHERE NOT EXISTS (SELECT 1 FROM dim_loans l WHERE l.loan_id = f.loan_id)"""
+FACT_DATE_KEYS_NOT_IN_CALENDAR_SQL = _star() + """
+SELECT payment_id, payment_date_key FROM fct_payments
+WHERE payment_date_key NOT IN (SELECT date_key FROM dim_dates)"""
+FACT_LOAN_IDS_NOT_IN_DIM_SQL = _star() + """
+SELECT payment_id, loan_id FROM fct_payments WHERE loan_id NOT IN (SELECT loan_id FROM dim_loans)"""
+SOURCE_FRESHNESS_SQL = _star() + """
+SELECT 'loans' AS source, max(origination_date) AS newest FROM dim_loans
+UNION ALL SELECT 'payments', CAST(max(timestamp_utc) AS DATE) FROM fct_payments"""
+PAYMENT_COVERAGE_SQL = _star() + """
+SELECT count(*) AS payment_count, min(timestamp_utc) AS first_payment, max(timestamp_utc) AS last_payment
+FROM fct_payments"""
+LOANS_BY_PRODUCT_SQL = _star() + """
+SELECT product_type, count(*) AS loan_count, sum(principal_amount) AS total_principal
+FROM stg_loans GROUP BY product_type"""
+PAYMENTS_BY_MONTH_AND_PRODUCT_SQL = _star() + """
+SELECT d.year, d.month, l.product_type, count(*) AS payment_count, sum(f.amount) AS total_amount
+FROM fct_payments f JOIN dim_loans l ON f.loan_id = l.loan_id
+JOIN dim_dates d ON f.payment_date_key = d.date_key
+GROUP BY 1, 2, 3"""
+CUSTOMER_PAYMENT_TOTALS_SQL = _star() + """
+SELECT customer_id, count(*) AS payment_count, sum(amount) AS total_amount,
+       min(timestamp_utc) AS first_payment, max(timestamp_utc) AS last_payment
+FROM fct_payments WHERE customer_id IS NOT NULL GROUP BY customer_id"""
+PAYMENTS_OUTSIDE_LOAN_TERM_SQL = _star() + """
+SELECT payment_id, loan_id, customer_id, payment_date, origination_date, maturity_date, position FROM (
+  SELECT f.payment_id, f.loan_id, f.customer_id, CAST(f.timestamp_utc AS DATE) AS payment_date,
+         l.origination_date, CAST(l.origination_date + to_months(l.term_months) AS DATE) AS maturity_date,
+         CASE WHEN CAST(f.timestamp_utc AS DATE) < l.origination_date THEN 'before_origination'
+              WHEN CAST(f.timestamp_utc AS DATE) > CAST(l.origination_date + to_months(l.term_months) AS DATE)
+              THEN 'after_maturity' END AS position
+  FROM fct_payments f JOIN dim_loans l ON f.loan_id = l.loan_id
+  WHERE f.timestamp_utc IS NOT NULL AND l.term_months IS NOT NULL)
+WHERE position IS NOT NULL"""

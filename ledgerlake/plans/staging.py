@@ -31,6 +31,7 @@ from ledgerlake.functions.text import (
     parse_number,
 )
 from ledgerlake.operators.dedup import first_per_key, nulls_last, winning_positions
+from ledgerlake.plans import sql_fragments as sqlf
 from ledgerlake.schemas import LOAN_TEXT_COLUMNS, STG_LOAN_COLUMNS, STG_PAYMENT_COLUMNS
 
 POSITION = ["source_file", "line_number"]
@@ -300,3 +301,117 @@ __all__ = [
     "loan_rejects", "conflicting_loan_duplicates", "earliest_payment_per_id", "tag_payments",
     "stg_payments", "payment_rejects", "conflicting_payment_duplicates",
 ]
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+def _borrower_sql(obj: str, field: str, kind: str) -> tuple[str, str]:
+    """(value, convertible) SQL of one borrower field of repaired JSON ``obj``."""
+    j = sqlf.last_value(obj, field, as_text=False)
+    s = sqlf.last_value(obj, field, as_text=True)
+    present = f"({j} IS NOT NULL AND {j} <> 'null')"
+    if kind == "text":
+        return f"(CASE WHEN NOT {present} THEN NULL WHEN starts_with({j}, '\"') THEN {s} ELSE {j} END)", "true"
+    num = (f"(CASE WHEN NOT {present} THEN NULL "
+           f"WHEN starts_with({j}, '\"') THEN (CASE WHEN regexp_full_match({s}, {sqlf.q(sqlf.NUMBER)}) "
+           f"THEN TRY_CAST({s} AS DOUBLE) END) "
+           f"WHEN regexp_full_match({j}, {sqlf.q(sqlf.NUMBER)}) THEN TRY_CAST({j} AS DOUBLE) END)")
+    if kind == "int":
+        num = (f"(CASE WHEN round({num}) BETWEEN -2147483648 AND 2147483647 "
+               f"THEN CAST(round({num}) AS INTEGER) END)")
+    return num, f"(NOT {present} OR {num} IS NOT NULL)"
+
+
+def _tagged_loans_sql() -> str:
+    rep = sqlf.repair_json("borrower_info")
+    fields = {f: _borrower_sql("rep", f, k) for f, k in
+              [("credit_score", "int"), ("employment", "text"), ("annual_income", "double"),
+               ("years_employed", "int")]}
+    conv = " AND ".join(ok for _, ok in fields.values())
+    return f"""
+WITH r AS (
+  SELECT loan_id, customer_id, product_type, origination_channel, status, source_file, line_number,
+         {sqlf.money('principal_amount')} AS p_principal,
+         {sqlf.origination_date('origination_date')} AS p_date,
+         lower({sqlf.trim('product_type')}) AS p_product,
+         {sqlf.number('interest_rate')} AS p_rate,
+         {sqlf.integer('term_months')} AS p_term,
+         {rep} AS rep
+  FROM loan_records),
+j AS (SELECT *, {sqlf.strict_object('rep')} AS json_ok FROM r),
+b AS (
+  SELECT *,
+         CASE WHEN json_ok THEN {fields['credit_score'][0]} END AS p_credit_score,
+         CASE WHEN json_ok THEN {fields['employment'][0]} END AS p_employment,
+         CASE WHEN json_ok THEN {fields['annual_income'][0]} END AS p_annual_income,
+         CASE WHEN json_ok THEN {fields['years_employed'][0]} END AS p_years_employed,
+         CASE WHEN json_ok THEN {conv} ELSE false END AS fields_ok,
+         CASE WHEN loan_id IS NULL OR loan_id = '' THEN NULL
+              ELSE row_number() OVER (PARTITION BY loan_id ORDER BY source_file, line_number) END AS rn
+  FROM j)
+SELECT *,
+       CASE WHEN loan_id IS NULL OR loan_id = '' THEN 'missing_key'
+            WHEN rn > 1 THEN 'duplicate'
+            WHEN p_principal IS NULL THEN 'bad_principal'
+            WHEN p_date IS NULL THEN 'bad_date'
+            WHEN product_type IS NULL THEN 'missing_product'
+            WHEN NOT json_ok THEN 'bad_borrower_json'
+            WHEN p_rate IS NULL THEN 'bad_rate'
+            WHEN p_term IS NULL THEN 'bad_term'
+            WHEN NOT fields_ok THEN 'bad_borrower_fields' END AS reject_reason
+FROM b"""
+
+
+def _tagged_payments_sql() -> str:
+    def field(col: str, path: str) -> str:
+        return f"CASE WHEN {col}_ok THEN json_extract_string({col}, {sqlf.q(path)}) END"
+
+    return f"""
+WITH p AS (
+  SELECT *, {sqlf.trim('timestamp')} AS _t,
+         {sqlf.strict_object('payment_method')} AS payment_method_ok,
+         {sqlf.strict_object('metadata')} AS metadata_ok
+  FROM payment_events),
+g AS (SELECT *, {sqlf.timestamp_groups('_t')} AS _g FROM p),
+r AS (
+  SELECT payment_id, loan_id, source_file, line_number, timestamp,
+         {sqlf.number('amount')} AS amount,
+         (amount IS NULL OR {sqlf.is_number('amount')}) AS amount_ok,
+         {sqlf.utc_from_groups('_t', '_g')} AS timestamp_utc,
+         {field('payment_method', '$.type')} AS payment_method_type,
+         {field('payment_method', '$.details.last_four')} AS payment_last_four,
+         {field('payment_method', '$.details.bank')} AS payment_bank,
+         {field('metadata', '$.source')} AS source,
+         {field('metadata', '$.user_agent')} AS user_agent,
+         row_number() OVER (PARTITION BY payment_id
+                            ORDER BY timestamp IS NULL, timestamp, source_file, line_number) AS rn
+  FROM g)
+SELECT *,
+       CASE WHEN rn > 1 THEN 'duplicate'
+            WHEN NOT amount_ok THEN 'bad_amount'
+            WHEN timestamp IS NOT NULL AND timestamp_utc IS NULL THEN 'bad_timestamp' END AS reject_reason
+FROM r"""
+
+
+TAGGED_LOANS_SQL = _tagged_loans_sql()
+TAGGED_PAYMENTS_SQL = _tagged_payments_sql()
+
+STG_LOANS_SQL = f"""
+SELECT loan_id, customer_id, p_product AS product_type, p_principal AS principal_amount,
+       p_rate AS interest_rate, p_term AS term_months, p_date AS origination_date,
+       origination_channel, status, p_credit_score AS credit_score, p_employment AS employment,
+       p_annual_income AS annual_income, p_years_employed AS years_employed
+FROM ({TAGGED_LOANS_SQL}) t WHERE reject_reason IS NULL"""
+
+LOAN_REJECTS_SQL = f"""
+SELECT loan_id, source_file, line_number, reject_reason
+FROM ({TAGGED_LOANS_SQL}) t WHERE reject_reason IS NOT NULL"""
+
+STG_PAYMENTS_SQL = f"""
+SELECT payment_id, loan_id, amount, timestamp_utc, payment_method_type, payment_last_four,
+       payment_bank, source, user_agent
+FROM ({TAGGED_PAYMENTS_SQL}) t WHERE reject_reason IS NULL"""
+
+PAYMENT_REJECTS_SQL = f"""
+SELECT payment_id, source_file, line_number, reject_reason
+FROM ({TAGGED_PAYMENTS_SQL}) t WHERE reject_reason IS NOT NULL"""

@@ -75,3 +75,56 @@ def calendar_parts_of_loans(stg_loans: DataFrame) -> DataFrame:
     from ledgerlake.functions.dates import calendar_parts
     d = F.col("origination_date")
     return stg_loans.select("loan_id", "origination_date", *calendar_parts(d))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+def _with_star() -> str:
+    from ledgerlake.plans.staging import STG_LOANS_SQL, STG_PAYMENTS_SQL
+    return f"""WITH stg_loans AS ({STG_LOANS_SQL}),
+stg_payments AS ({STG_PAYMENTS_SQL}),
+dim_loans AS (SELECT * FROM stg_loans),
+fct_payments AS (
+  SELECT p.payment_id, p.loan_id, l.customer_id,
+         CAST(year(p.timestamp_utc) * 10000 + month(p.timestamp_utc) * 100 + day(p.timestamp_utc) AS INTEGER)
+           AS payment_date_key,
+         p.amount, p.payment_method_type, p.payment_last_four, p.payment_bank, p.source, p.user_agent,
+         p.timestamp_utc
+  FROM stg_payments p LEFT JOIN dim_loans l ON p.loan_id = l.loan_id),
+bounds AS (
+  SELECT min(d) AS min_date, max(d) AS max_date FROM (
+    SELECT origination_date AS d FROM stg_loans
+    UNION ALL SELECT CAST(timestamp_utc AS DATE) FROM stg_payments)),
+dim_dates AS (
+  SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, d AS date,
+         CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+         CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+         CAST(dayofweek(d) AS INTEGER) AS day_of_week
+  FROM (SELECT CAST(unnest(generate_series(min_date, max_date, INTERVAL 1 DAY)) AS DATE) AS d
+        FROM bounds WHERE min_date IS NOT NULL))
+"""
+
+
+WITH_STAR_SQL = _with_star()
+
+DIM_LOANS_SQL = WITH_STAR_SQL + "SELECT * FROM dim_loans"
+FCT_PAYMENTS_SQL = WITH_STAR_SQL + "SELECT * FROM fct_payments"
+DIM_DATES_SQL = WITH_STAR_SQL + "SELECT * FROM dim_dates"
+DATE_BOUNDS_SQL = WITH_STAR_SQL + "SELECT min_date, max_date FROM bounds"
+PAYMENT_DATE_KEYS_SQL = WITH_STAR_SQL + "SELECT payment_id, payment_date_key FROM fct_payments"
+LATEST_LOAN_PER_CUSTOMER_SQL = WITH_STAR_SQL + """
+SELECT customer_id, loan_id, origination_date, product_type, status FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY origination_date DESC, loan_id) AS rn
+  FROM stg_loans) WHERE rn = 1"""
+DIM_CUSTOMERS_SQL = WITH_STAR_SQL + """
+SELECT customer_id, credit_score, employment, annual_income, years_employed FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY origination_date DESC, loan_id) AS rn
+  FROM stg_loans) WHERE rn = 1"""
+CALENDAR_PARTS_SQL = WITH_STAR_SQL + """
+SELECT loan_id, origination_date,
+       CAST(year(origination_date) * 10000 + month(origination_date) * 100 + day(origination_date) AS INTEGER)
+         AS date_key,
+       CAST(year(origination_date) AS INTEGER) AS year, CAST(quarter(origination_date) AS INTEGER) AS quarter,
+       CAST(month(origination_date) AS INTEGER) AS month, CAST(day(origination_date) AS INTEGER) AS day,
+       CAST(dayofweek(origination_date) AS INTEGER) AS day_of_week
+FROM stg_loans"""
