@@ -1,0 +1,54 @@
+"""Joins that split hot keys.
+
+A row-preserving join of a large fact with a dimension sends every fact row
+of a key to one task. When one key holds a large share of the fact (one loan
+can carry a third of all payments), that task becomes the whole stage.
+``split_hot_keys_join`` spreads the fact rows of known hot keys over
+``buckets`` salt values and replicates only those keys' dimension rows, so
+each piece of a hot key is joined by a different task. Other keys join as
+usual (salt 0).
+
+``find_hot_keys`` returns at most ``max_keys`` values, each holding at least
+``min_rows`` rows; the list is therefore bounded (``max_keys`` entries and,
+by construction, no more than total_rows / min_rows) and small enough to
+ship with the plan. Keys beyond the list still join correctly, only
+without the split.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+DEFAULT_BUCKETS = 64
+MAX_HOT_KEYS = 256
+
+
+def find_hot_keys(df: DataFrame, key: str, min_rows: int = DEFAULT_HOT_KEY_ROWS,
+                  max_keys: int = MAX_HOT_KEYS) -> list:
+    """Non-NULL values of ``key`` with at least ``min_rows`` rows, largest first (bounded list)."""
+    counts = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") >= min_rows))
+    return [r[key] for r in counts.orderBy(F.desc("_n"), F.col(key)).take(max_keys)]
+
+
+def split_hot_keys_join(fact: DataFrame, dim: DataFrame, key: str, how: str, hot_keys: list,
+                        spread_by: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``fact.join(dim, key, how)`` with the fact rows of ``hot_keys`` spread over ``buckets`` tasks.
+
+    ``dim`` must be unique on ``key``; ``spread_by`` is a fact column that
+    varies within a key (for example the payment id). Supports inner and
+    left joins.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("split_hot_keys_join supports inner and left joins")
+    if not hot_keys:
+        return fact.join(dim, key, how)
+    hot = F.col(key).isin(list(hot_keys))
+    salt = F.when(hot, F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets))).otherwise(F.lit(0))
+    f = fact.withColumn("_salt", salt.cast("int"))
+    d = (dim.withColumn("_salts", F.when(hot, F.sequence(F.lit(0), F.lit(buckets - 1)))
+                        .otherwise(F.array(F.lit(0))))
+         .withColumn("_salt", F.explode("_salts")).drop("_salts"))
+    return f.join(d, [key, "_salt"], how).drop("_salt")

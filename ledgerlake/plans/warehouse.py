@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.operators.skew import DEFAULT_HOT_KEY_ROWS, find_hot_keys
 from ledgerlake.plans import delinquency, quality, staging, star
 from ledgerlake.sources.raw import ingest_loans, ingest_payments
 from ledgerlake.sources.store import TableStore, new_run_id
@@ -96,11 +97,13 @@ def stage_metrics(raw_loans: DataFrame, raw_payments: DataFrame) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, loan_records: DataFrame, payment_events: DataFrame,
-                      root: str) -> DataFrame:
+                      root: str, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Rebuild every warehouse table from the landed rows and publish them as one run.
 
     Returns one row per written table with its row count. Failed quality
-    checks are recorded in ``quality_report`` and never stop the run.
+    checks are recorded in ``quality_report`` and never stop the run. Loans
+    with at least ``hot_key_rows`` staged payments are split across tasks
+    when the payment fact is joined to the loans.
     """
     store = TableStore(spark, root)
     run = new_run_id()
@@ -126,7 +129,8 @@ def refresh_warehouse(spark: SparkSession, loan_records: DataFrame, payment_even
     dim_l = put(star.dim_loans(stg_l), "dim_loans")
     put(star.dim_customers(stg_l), "dim_customers")
     put(star.dim_dates(stg_l, stg_p), "dim_dates")
-    fct = put(star.fct_payments(stg_p, dim_l), "fct_payments")
+    hot_loans = find_hot_keys(stg_p, "loan_id", hot_key_rows)
+    fct = put(star.fct_payments(stg_p, dim_l, hot_loans), "fct_payments")
     orphans = fct.where(F.col("customer_id").isNull()).count()
     put(delinquency.rpt_delinquency(fct, dim_l), "rpt_delinquency")
     put(quality.quality_report(stg_l, stg_p, fct, dim_l), "quality_report")

@@ -161,3 +161,19 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
                 sorted(map(repr, staging.payment_rejects(pe).collect())))
 
     assert run(1) == run(7)
+
+
+def test_hot_key_split_join_equals_plain_join(spark, data_root):
+    from ledgerlake.operators.skew import find_hot_keys, split_hot_keys_join
+    from ledgerlake.sources.raw import read_loan_records, read_payment_events
+    d = str(data_root / "odd")
+    stg_p = staging.stg_payments(read_payment_events(spark, d))
+    dim = star.dim_loans(staging.stg_loans(read_loan_records(spark, d)))
+    hot = find_hot_keys(stg_p, "loan_id", min_rows=200)
+    assert "L0000000007" in hot
+    plain = star.fct_payments(stg_p, dim)
+    split = star.fct_payments(stg_p, dim, hot_loans=hot)
+    assert sorted(map(repr, split.collect())) == sorted(map(repr, plain.collect()))
+    inner = split_hot_keys_join(stg_p.select("payment_id", "loan_id"), dim.select("loan_id", "status"),
+                                "loan_id", "inner", hot, spread_by="payment_id", buckets=5)
+    assert inner.count() == stg_p.join(dim.select("loan_id", "status"), "loan_id").count()

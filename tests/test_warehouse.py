@@ -29,7 +29,11 @@ def test_refresh_writes_every_table_and_reruns_identically(spark, data_root, scr
     assert metrics == {(r["table_name"], r["metric"]): r["value"]
                        for r in jobs.stage_metrics(spark, d).collect()}
 
-    second = {r["table_name"]: r["row_count"] for r in jobs.refresh_warehouse(spark, d, root=scratch).collect()}
+    # The second run splits every loan with at least 20 payments across tasks;
+    # the tables must not change.
+    from ledgerlake.plans.warehouse import refresh_warehouse
+    second = {r["table_name"]: r["row_count"] for r in refresh_warehouse(
+        spark, jobs.ingest_loans(spark, d), jobs.ingest_payments(spark, d), scratch, hot_key_rows=20).collect()}
     run2 = store.latest_run()
     assert run2 > run1 and second == first
     for name in WAREHOUSE_TABLES:
