@@ -215,6 +215,7 @@ def eligible_loan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payment_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Previous payment and day gap of every eligible payment."""
     return delinquency.payment_gaps(_stg_payments(spark, tables_dir), _dim_loans(spark, tables_dir))
 
 

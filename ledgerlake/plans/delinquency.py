@@ -43,8 +43,12 @@ def eligible_loan_payments(payments: DataFrame, dim_loans: DataFrame) -> DataFra
 
 def payment_gaps(payments: DataFrame, dim_loans: DataFrame) -> DataFrame:
     """Each eligible payment with the previous payment's time and the calendar days since it."""
-    e = eligible_loan_payments(payments, dim_loans).select(
-        "loan_id", "product_type", "payment_id", "timestamp_utc")
+    return gaps_of_eligible_payments(eligible_loan_payments(payments, dim_loans))
+
+
+def gaps_of_eligible_payments(eligible: DataFrame) -> DataFrame:
+    """``payment_gaps`` from already matched eligible payments (read several times: store them first)."""
+    e = eligible.select("loan_id", "product_type", "payment_id", "timestamp_utc")
     g = event_gaps(e, "loan_id", "timestamp_utc", "payment_id")
     return g.select("loan_id", "product_type", "payment_id", "timestamp_utc",
                     F.col("prev_ts").alias("prev_payment"),
