@@ -414,3 +414,43 @@ def quarantined_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payment_gap_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product and gap length in days, the number of consecutive-payment gaps."""
     return delinquency.gap_histogram(_stg_payments(spark, tables_dir), _dim_loans(spark, tables_dir))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+def _cleaning_sql() -> dict[str, str]:
+    from ledgerlake.plans import sql_fragments as sqlf
+    from ledgerlake.plans.staging import TAGGED_LOANS_SQL, TAGGED_PAYMENTS_SQL
+
+    rep = sqlf.repair_json("borrower_info")
+    return {
+        "clean_money": f"""SELECT source_file, line_number, principal_amount AS principal_text,
+            {sqlf.money('principal_amount')} AS principal_amount FROM loan_records""",
+        "parse_dates": f"""SELECT source_file, line_number, origination_date AS date_text,
+            {sqlf.origination_date('origination_date')} AS origination_date FROM loan_records""",
+        "repair_json": f"""SELECT source_file, line_number, repaired, {sqlf.strict_object('repaired')} AS valid
+            FROM (SELECT source_file, line_number, {rep} AS repaired FROM loan_records)""",
+        "normalize_category": f"""SELECT source_file, line_number, product_type AS product_type_raw,
+            lower({sqlf.trim('product_type')}) AS product_type FROM loan_records""",
+        "cast_loan_numbers": f"""SELECT source_file, line_number, {sqlf.number('interest_rate')} AS interest_rate,
+            {sqlf.integer('term_months')} AS term_months FROM loan_records""",
+        "extract_borrower_info": f"""SELECT source_file, line_number, p_credit_score AS credit_score,
+            p_employment AS employment, p_annual_income AS annual_income, p_years_employed AS years_employed,
+            fields_ok AS convertible FROM ({TAGGED_LOANS_SQL}) t WHERE json_ok""",
+        "normalize_timestamps": f"""SELECT payment_id, source_file, line_number, timestamp AS timestamp_text,
+            timestamp_utc, (timestamp IS NULL OR timestamp_utc IS NOT NULL) AS parsed
+            FROM ({TAGGED_PAYMENTS_SQL}) t""",
+        "flatten_payment_json": f"""SELECT payment_id, source_file, line_number, payment_method_type,
+            payment_last_four, payment_bank, source, user_agent FROM ({TAGGED_PAYMENTS_SQL}) t""",
+    }
+
+
+CLEANING_SQL = _cleaning_sql()
+CLEAN_MONEY_SQL = CLEANING_SQL["clean_money"]
+PARSE_DATES_SQL = CLEANING_SQL["parse_dates"]
+REPAIR_JSON_SQL = CLEANING_SQL["repair_json"]
+NORMALIZE_CATEGORY_SQL = CLEANING_SQL["normalize_category"]
+CAST_LOAN_NUMBERS_SQL = CLEANING_SQL["cast_loan_numbers"]
+EXTRACT_BORROWER_INFO_SQL = CLEANING_SQL["extract_borrower_info"]
+NORMALIZE_TIMESTAMPS_SQL = CLEANING_SQL["normalize_timestamps"]
+FLATTEN_PAYMENT_JSON_SQL = CLEANING_SQL["flatten_payment_json"]

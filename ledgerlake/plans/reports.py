@@ -202,3 +202,19 @@ SELECT payment_id, loan_id, customer_id, payment_date, origination_date, maturit
   FROM fct_payments f JOIN dim_loans l ON f.loan_id = l.loan_id
   WHERE f.timestamp_utc IS NOT NULL AND l.term_months IS NOT NULL)
 WHERE position IS NOT NULL"""
+
+
+def _late_payment_arrivals_sql() -> str:
+    from ledgerlake.plans.staging import TAGGED_PAYMENTS_SQL
+    return f"""
+SELECT payment_id, source_file, line_number, timestamp_utc, landing_date, days_late FROM (
+  SELECT payment_id, source_file, line_number, timestamp_utc,
+         TRY_CAST(regexp_extract(source_file, 'dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) AS landing_date,
+         CAST(date_diff('day', CAST(timestamp_utc AS DATE),
+              TRY_CAST(regexp_extract(source_file, 'dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE))
+              AS INTEGER) AS days_late
+  FROM ({TAGGED_PAYMENTS_SQL}) t WHERE timestamp_utc IS NOT NULL)
+WHERE days_late > 7"""
+
+
+LATE_PAYMENT_ARRIVALS_SQL = _late_payment_arrivals_sql()

@@ -322,7 +322,7 @@ def _borrower_sql(obj: str, field: str, kind: str) -> tuple[str, str]:
     return num, f"(NOT {present} OR {num} IS NOT NULL)"
 
 
-def _tagged_loans_sql() -> str:
+def _tagged_loans_sql(table: str = "loan_records", extra: str = "") -> str:
     rep = sqlf.repair_json("borrower_info")
     fields = {f: _borrower_sql("rep", f, k) for f, k in
               [("credit_score", "int"), ("employment", "text"), ("annual_income", "double"),
@@ -330,14 +330,14 @@ def _tagged_loans_sql() -> str:
     conv = " AND ".join(ok for _, ok in fields.values())
     return f"""
 WITH r AS (
-  SELECT loan_id, customer_id, product_type, origination_channel, status, source_file, line_number,
+  SELECT loan_id, customer_id, product_type, origination_channel, status, source_file, line_number,{extra}
          {sqlf.money('principal_amount')} AS p_principal,
          {sqlf.origination_date('origination_date')} AS p_date,
          lower({sqlf.trim('product_type')}) AS p_product,
          {sqlf.number('interest_rate')} AS p_rate,
          {sqlf.integer('term_months')} AS p_term,
          {rep} AS rep
-  FROM loan_records),
+  FROM {table}),
 j AS (SELECT *, {sqlf.strict_object('rep')} AS json_ok FROM r),
 b AS (
   SELECT *,
@@ -415,3 +415,37 @@ FROM ({TAGGED_PAYMENTS_SQL}) t WHERE reject_reason IS NULL"""
 PAYMENT_REJECTS_SQL = f"""
 SELECT payment_id, source_file, line_number, reject_reason
 FROM ({TAGGED_PAYMENTS_SQL}) t WHERE reject_reason IS NOT NULL"""
+
+FIRST_SEEN_LOANS_SQL = """
+SELECT * FROM loan_records WHERE loan_id IS NOT NULL AND loan_id <> ''
+QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY source_file, line_number) = 1"""
+
+DROP_MISSING_KEYS_SQL = "SELECT * FROM loan_records WHERE loan_id IS NOT NULL AND loan_id <> ''"
+
+EARLIEST_PAYMENT_PER_ID_SQL = """
+SELECT * FROM payment_events
+QUALIFY row_number() OVER (PARTITION BY payment_id
+                           ORDER BY timestamp IS NULL, timestamp, source_file, line_number) = 1"""
+
+CONFLICTING_LOAN_DUPLICATES_SQL = """
+SELECT loan_id, count(*) AS copies,
+       count(DISTINCT row(loan_id, customer_id, product_type, principal_amount, interest_rate, term_months,
+                          origination_date, origination_channel, status, borrower_info)) AS versions,
+       min(source_file) FILTER (WHERE rn = 1) AS kept_file, min(line_number) FILTER (WHERE rn = 1) AS kept_line
+FROM (SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY source_file, line_number) AS rn
+      FROM loan_records WHERE loan_id IS NOT NULL AND loan_id <> '')
+GROUP BY loan_id HAVING versions > 1"""
+
+CONFLICTING_PAYMENT_DUPLICATES_SQL = """
+SELECT payment_id, count(*) AS copies,
+       count(DISTINCT row(payment_id, loan_id, amount, timestamp, payment_method, metadata)) AS versions,
+       min(timestamp) FILTER (WHERE rn = 1) AS kept_timestamp
+FROM (SELECT *, row_number() OVER (PARTITION BY payment_id
+                                   ORDER BY timestamp IS NULL, timestamp, source_file, line_number) AS rn
+      FROM payment_events WHERE payment_id IS NOT NULL)
+GROUP BY payment_id HAVING versions > 1"""
+
+REJECT_SUMMARY_SQL = f"""
+SELECT 'stg_loans' AS table_name, reject_reason, count(*) AS rejected_rows FROM ({LOAN_REJECTS_SQL}) GROUP BY 2
+UNION ALL
+SELECT 'stg_payments', reject_reason, count(*) FROM ({PAYMENT_REJECTS_SQL}) GROUP BY 2"""
