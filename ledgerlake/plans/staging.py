@@ -58,7 +58,7 @@ def first_seen_positions(raw: DataFrame, key: str = "loan_id") -> DataFrame:
 def first_seen_loans(raw: DataFrame) -> DataFrame:
     """First row per loan_id in file order, all columns unchanged."""
     first = first_seen_positions(raw)
-    return raw.join(first, POSITION, "left_semi")
+    return raw.join(first, POSITION, "left_semi").select(*raw.columns)
 
 
 def parsed_loan_columns(df: DataFrame) -> DataFrame:
@@ -213,7 +213,7 @@ def mark_kept_copy(raw: DataFrame) -> DataFrame:
 
 def earliest_payment_per_id(raw: DataFrame) -> DataFrame:
     """One line per payment_id: smallest timestamp text, NULL last, ties by file order."""
-    return mark_kept_copy(raw).where("is_kept").drop("is_kept")
+    return mark_kept_copy(raw).where("is_kept").select(*raw.columns)
 
 
 def parsed_payment_columns(df: DataFrame) -> DataFrame:
