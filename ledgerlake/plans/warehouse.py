@@ -129,7 +129,9 @@ def refresh_warehouse(spark: SparkSession, loan_records: DataFrame, payment_even
     dim_l = put(star.dim_loans(stg_l), "dim_loans")
     put(star.dim_customers(stg_l), "dim_customers")
     put(star.dim_dates(stg_l, stg_p), "dim_dates")
-    hot_loans = find_hot_keys(stg_p, "loan_id", hot_key_rows)
+    # No loan can hold hot_key_rows payments when the whole table has fewer.
+    hot_loans = (find_hot_keys(stg_p, "loan_id", hot_key_rows)
+                 if counts["stg_payments"] >= hot_key_rows else [])
     fct = put(star.fct_payments(stg_p, dim_l, hot_loans), "fct_payments")
     orphans = fct.where(F.col("customer_id").isNull()).count()
     put(delinquency.rpt_delinquency(fct, dim_l), "rpt_delinquency")
