@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import date_key
+from ledgerlake.functions.dates import calendar_parts, date_key
 from ledgerlake.operators.calendar import date_bounds as _date_bounds
 from ledgerlake.operators.calendar import date_spine
 from ledgerlake.operators.dedup import first_per_key
@@ -80,9 +80,7 @@ def fct_payments(stg_payments: DataFrame, dim_loans_df: DataFrame,
 
 def calendar_parts_of_loans(stg_loans: DataFrame) -> DataFrame:
     """Calendar parts of each staged loan's origination date."""
-    from ledgerlake.functions.dates import calendar_parts
-    d = F.col("origination_date")
-    return stg_loans.select("loan_id", "origination_date", *calendar_parts(d))
+    return stg_loans.select("loan_id", "origination_date", *calendar_parts(F.col("origination_date")))
 
 
 # ------------------------------------------------------- reference SQL (DuckDB)
