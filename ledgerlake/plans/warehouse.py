@@ -132,8 +132,11 @@ def refresh_warehouse(spark: SparkSession, loan_records: DataFrame, payment_even
     # No loan can hold hot_key_rows payments when the whole table has fewer.
     hot_loans = (find_hot_keys(stg_p, "loan_id", hot_key_rows)
                  if counts["stg_payments"] >= hot_key_rows else [])
-    fct = put(star.fct_payments(stg_p, dim_l, hot_loans), "fct_payments")
-    orphans = fct.where(F.col("customer_id").isNull()).count()
+    counts["fct_payments"] = store.write(
+        star.fct_payments(stg_p, dim_l, hot_loans), run, "fct_payments",
+        observe={"orphans": F.count_if(F.col("customer_id").isNull())})
+    orphans = int(store.last_observed["orphans"])
+    fct = store.read(run, "fct_payments")
     put(delinquency.rpt_delinquency(fct, dim_l), "rpt_delinquency")
     put(quality.quality_report(stg_l, stg_p, fct, dim_l), "quality_report")
 

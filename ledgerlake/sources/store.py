@@ -46,14 +46,21 @@ class TableStore:
         return f"{self.root}/runs/{run_id}/{name}"
 
     def write(self, df: DataFrame, run_id: str, name: str,
-              partition_by: list[str] | None = None) -> int:
-        """Write one table of a run and return its row count, observed during the write."""
+              partition_by: list[str] | None = None, observe: dict | None = None) -> int:
+        """Write one table of a run and return its row count, observed during the write.
+
+        ``observe`` maps names to further aggregate columns computed in the
+        same pass; their values are left in ``last_observed``.
+        """
         obs = Observation(f"{name}_{run_id}")
-        w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+        extra = [c.alias(n) for n, c in (observe or {}).items()]
+        w = df.observe(obs, F.count(F.lit(1)).alias("rows"), *extra).write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.run_path(run_id, name))
-        return int(obs.get["rows"])
+        values = obs.get
+        self.last_observed = {n: values[n] for n in (observe or {})}
+        return int(values["rows"])
 
     def read(self, run_id: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.run_path(run_id, name))
