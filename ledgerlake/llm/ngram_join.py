@@ -10,10 +10,12 @@ exact and never lists all pairs of a group of copies:
    on at least one whole part.
 3. The other classes sort their shingles from rare to frequent. Linked classes
    share a shingle of their prefixes, early enough for the overlap needed.
-   Classes of the same size and prefix form a group, and only its least edited
+   Classes of the same size and prefix form a group, and only its most usual
    member is compared with that of other groups that share a prefix shingle.
 4. Members are verified against their group's hub. What remains are pairs in
-   different components that share a prefix shingle; these are verified too.
+   different components that share a prefix shingle. Each set has a parity bit
+   for each of 1,024 hash values; two sets differ in at least as many shingles
+   as in bits, which leaves few of these pairs to verify.
 
 Texts of fewer words than a shingle have their whole word sequence as the one
 member of their set. Texts without words, and null texts, are linked with
@@ -36,6 +38,8 @@ SHINGLE_WORDS = 3
 PERCENT = 90
 #: Sizes up to this factor apart are dealt into the same number of parts.
 BAND = 1.5
+#: 64-bit words of parity bits per set.
+PARITY_WORDS = 16
 
 
 class Shingles:
@@ -110,7 +114,12 @@ def _shingle_lists(size: int):
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = Shingles(batch.column("text"), size)
         lists = pa.ListArray.from_arrays(pa.array(sets.first.astype(np.int32)), pa.array(sets.value.astype(np.int64)))
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["id", "shingles"])
+        texts, bits = batch.num_rows, 64 * PARITY_WORDS
+        place = sets.owner * bits + (sets.value % np.uint64(bits)).astype(np.int64)
+        parity = np.packbits((np.bincount(place, minlength=texts * bits) & 1).astype(np.uint8)).view(np.int64)
+        parities = pa.ListArray.from_arrays(pa.array(np.arange(texts + 1, dtype=np.int32) * PARITY_WORDS),
+                                            pa.array(parity))
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, parities], ["id", "shingles", "parity"])
 
     return work
 
@@ -166,26 +175,28 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE_
                     .where("low < high").select("part"), "agreed_parts")
     near = stored(parts.join(agreed, "part", "left_semi").select("id").distinct(), "near")
     lists = stored(map_texts(texts.join(near, F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"]),
-                             ["doc_id", "text"], "id long, shingles array<long>", _shingle_lists(size)), "sets")
+                             ["doc_id", "text"], "id long, shingles array<long>, parity array<long>", _shingle_lists(size)), "sets")
 
     each = lists.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     frequency = stored(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1"), "frequency")
     # Shingles of one set only come first and match nothing, so their number is all that counts.
     shared = (each.join(frequency, "shingle").groupBy("id", "n")
               .agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("known"))
-              .withColumn("alone", F.col("n") - F.size("known")))
+              .withColumn("alone", F.col("n") - F.size("known"))
+              # The mean frequency is highest for the text that the others of a group were edited from.
+              .withColumn("usual", F.aggregate("known", F.lit(0.0), lambda total, x: total + x["times"]) / F.col("n")))
     length = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     prefixes = stored(shared.withColumn("prefix", F.slice("known", 1, F.greatest(F.lit(0), length - F.col("alone")).cast("int")))
                       .where(F.size("prefix") > 0)
-                      .select("id", "n", "alone", F.transform("prefix", lambda x: x["shingle"]).alias("prefix")), "prefixes")
+                      .select("id", "n", "alone", "usual", F.transform("prefix", lambda x: x["shingle"]).alias("prefix")), "prefixes")
 
-    least = F.min(F.struct("alone", "id"))["id"]
-    groups = stored(prefixes.groupBy("n", "prefix").agg(least.alias("hub")), "groups")
+    most_usual = F.min(F.struct(-F.col("usual"), "id"))["id"]
+    groups = stored(prefixes.groupBy("n", "prefix").agg(most_usual.alias("hub")), "groups")
     to_hub = prefixes.join(groups, ["n", "prefix"]).select(F.col("id").alias("a"), F.col("hub").alias("b"))
-    postings = stored(prefixes.select("id", "n", "alone", F.posexplode("prefix").alias("at", "shingle"))
+    postings = stored(prefixes.select("id", "n", "alone", "usual", F.posexplode("prefix").alias("at", "shingle"))
                       .withColumn("at", F.col("at") + F.col("alone")), "postings")
     of_groups = postings.join(groups.select(F.col("hub").alias("id")), "id", "left_semi")
-    centre = of_groups.groupBy("shingle").agg(least.alias("b"))
+    centre = of_groups.groupBy("shingle").agg(most_usual.alias("b"))
     to_centre = of_groups.join(centre, "shingle").select(F.col("id").alias("a"), "b")
     pairs = to_hub.union(to_centre).where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     links = stored(_verified(pairs.distinct(), lists, percent), "hub_links")
@@ -193,11 +204,17 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE_
     labels = components(links)
     placed = postings.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = stored(placed.join(split.select("shingle"), "shingle", "left_semi"), "open_postings")
-    other = open_.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "at", "component")])
+    open_ = stored(placed.join(split.select("shingle"), "shingle", "left_semi")
+                   .join(lists.select("id", "parity"), "id"), "open_postings")
+    other = open_.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "at", "component", "parity")])
+    bits = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY_WORDS)),
+               F.lit(0))
     rest = (open_.join(other, "shingle")
             .where((F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component"))
-                   & _may_overlap(F.col("n"), F.col("at"), F.col("other_n"), F.col("other_at"), percent))
+                   & _may_overlap(F.col("n"), F.col("at"), F.col("other_n"), F.col("other_at"), percent)
+                   # Sets that differ in d shingles have (n + other_n - d) / 2 in common.
+                   & ((100 + percent) * (F.col("n") + F.col("other_n") - bits)
+                      >= 2 * percent * (F.col("n") + F.col("other_n"))))
             .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
     late = stored(_verified(rest, lists, percent), "late_links")
     if not late.isEmpty():
