@@ -94,6 +94,21 @@ def day_of_week_sunday_zero(d: Column) -> Column:
     return (F.dayofweek(d) - 1).cast("int")
 
 
+#: Months that a date can move by and still be a date, whatever day it starts from.
+MAX_MONTHS = 12 * 2000
+
+
+def maturity(origination: Column, term_months: Column) -> Column:
+    """Origination plus the term in calendar months; NULL where no calendar reaches that far."""
+    return F.when(F.abs(term_months.cast("long")) <= MAX_MONTHS, F.add_months(origination, term_months))
+
+
+def is_after_maturity(day: Column, origination: Column, term_months: Column) -> Column:
+    """Whether a day lies after maturity; for terms beyond the calendar their sign tells."""
+    return F.when(F.abs(term_months.cast("long")) <= MAX_MONTHS,
+                  day > F.add_months(origination, term_months)).otherwise(day.isNotNull() & (term_months < 0))
+
+
 def calendar_parts(d: Column) -> list[Column]:
     """date_key, year, quarter, month, day and day_of_week columns of a date."""
     return [

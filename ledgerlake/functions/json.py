@@ -11,7 +11,7 @@ BORROWER_FIELDS = ["credit_score", "employment", "annual_income", "years_employe
 
 # Every field is read as text first so that numbers, numeric strings and
 # wrong types can be told apart by the conversion rules below.
-_BORROWER_ARRAY = "array<struct<" + ",".join(f"{f}:string" for f in BORROWER_FIELDS) + ">>"
+_BORROWER_ARRAY = "array<struct<" + ",".join(f"{f}:string" for f in [*BORROWER_FIELDS, "_end"]) + ">>"
 
 # Strict JSON: double-quoted strings only, no NaN or Infinity, no comments.
 STRICT_JSON = {
@@ -43,18 +43,19 @@ def repair_json(c: Column) -> Column:
 
 
 def parse_borrower(repaired: Column) -> Column:
-    """Parsed borrower object as a one-element array of text fields, or NULL/other size when invalid.
+    """Parsed borrower object as text fields, in an array that an end mark closes.
 
-    Wrapping the text in ``[...]`` makes trailing text or a second object
-    visible: exactly one element means exactly one strict JSON object.
-    A repeated key keeps its last value.
+    The text is put into an array before an object that marks the end. Only
+    when the mark comes second was the text exactly one strict JSON object:
+    trailing text hides the mark and a further object moves it. A repeated key
+    keeps its last value.
     """
-    return F.from_json(F.concat(F.lit("["), repaired, F.lit("]")), _BORROWER_ARRAY, STRICT_JSON)
+    return F.from_json(F.concat(F.lit("["), repaired, F.lit(',{"_end":"1"}]')), _BORROWER_ARRAY, STRICT_JSON)
 
 
 def borrower_valid(parsed: Column) -> Column:
     """True when the repaired text was exactly one strict JSON object."""
-    return F.coalesce(F.size(parsed) == 1, F.lit(False))
+    return F.coalesce((F.size(parsed) == 2) & (F.try_element_at(parsed, F.lit(2))["_end"] == "1"), F.lit(False))
 
 
 def _json_number(text: Column) -> Column:

@@ -38,10 +38,10 @@ WS_CHARS = "".join(chr(c) for lo, hi in WHITESPACE_RANGES for c in range(lo, hi
 
 # Decimal number text: optional sign, digits with an optional point and
 # fraction (or a point and fraction), then an optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Whole number text: optional sign and ASCII digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def trim_ws(c: Column) -> Column:

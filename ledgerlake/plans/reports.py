@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import date_key, landing_date, parse_utc_timestamp
+from ledgerlake.functions.dates import date_key, is_after_maturity, landing_date, maturity, parse_utc_timestamp
 from ledgerlake.operators.joins import find_orphans, keys_not_in
 
 
@@ -111,13 +111,14 @@ def payments_outside_loan_term(payments: DataFrame, dim_loans: DataFrame) -> Dat
     clamped to the end of a shorter month. The customer is the loan's.
     """
     loans = dim_loans.where(F.col("term_months").isNotNull()).select(
-        "loan_id", "customer_id", "origination_date",
-        F.add_months("origination_date", F.col("term_months")).alias("maturity_date"))
+        "loan_id", "customer_id", "origination_date", "term_months",
+        maturity(F.col("origination_date"), F.col("term_months")).alias("maturity_date"))
     p = (payments.where(F.col("timestamp_utc").isNotNull())
          .select("payment_id", "loan_id", F.to_date("timestamp_utc").alias("payment_date"))
          .join(loans, "loan_id"))
     position = (F.when(F.col("payment_date") < F.col("origination_date"), "before_origination")
-                .when(F.col("payment_date") > F.col("maturity_date"), "after_maturity"))
+                .when(is_after_maturity(F.col("payment_date"), F.col("origination_date"), F.col("term_months")),
+                      "after_maturity"))
     return (p.withColumn("position", position).where(F.col("position").isNotNull())
             .select("payment_id", "loan_id", "customer_id", "payment_date", "origination_date",
                     "maturity_date", "position"))

@@ -25,6 +25,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.dates import is_after_maturity
 from ledgerlake.operators.rates import rate_by_group
 from ledgerlake.plans.delinquency import ELIGIBLE_STATUSES
 
@@ -65,7 +66,8 @@ def loan_schedule_status(dim_loans: DataFrame, payments: DataFrame, as_of: _dt.d
                                                       F.col("term_months")).cast("int"))
            .withColumn("amount_due", F.col("instalment") * F.col("instalments_due"))
            .withColumn("instalments_covered",
-                       F.floor(F.col("amount_paid") / F.col("instalment") + 1e-9).cast("int")))
+                       F.floor(F.least(F.try_divide("amount_paid", "instalment") + 1e-9,
+                                       F.col("term_months").cast("double"))).cast("int")))
     first_uncovered = F.add_months(F.col("origination_date"), F.col("instalments_covered") + 1)
     dpd = F.when(F.col("instalments_covered") >= F.col("instalments_due"), F.lit(0)) \
         .otherwise(F.datediff(as_of_c, first_uncovered))
@@ -96,8 +98,7 @@ def customers_with_inconsistent_payments(dim_loans: DataFrame, payments: DataFra
     Only payments that resolve to a loan with a customer are considered.
     """
     loans = dim_loans.where(F.col("customer_id").isNotNull()).select(
-        "loan_id", "customer_id", "origination_date",
-        F.add_months("origination_date", F.col("term_months")).alias("maturity_date"),
+        "loan_id", "customer_id", "origination_date", "term_months",
         instalment(F.col("principal_amount"), F.col("interest_rate"), F.col("term_months"))
         .alias("instalment"))
     p = (payments.select("payment_id", "loan_id", "amount",
@@ -106,7 +107,7 @@ def customers_with_inconsistent_payments(dim_loans: DataFrame, payments: DataFra
     d = F.col("payment_date")
     flags = {
         "before_origination": d < F.col("origination_date"),
-        "after_maturity": d > F.col("maturity_date"),
+        "after_maturity": is_after_maturity(d, F.col("origination_date"), F.col("term_months")),
         "non_positive_amount": F.col("amount") <= 0,
         "above_schedule": F.col("amount") > F.col("instalment") * ABOVE_SCHEDULE_FACTOR,
     }

@@ -20,7 +20,7 @@ def _re2_class() -> str:
 
 
 WS = _re2_class()
-NUMBER = NUMBER_PATTERN[1:-1]
+NUMBER = NUMBER_PATTERN.removeprefix("^").removesuffix(r"\z")
 TS = TIMESTAMP_PATTERN[1:-1]
 # A JSON string literal, used to blank strings out before looking for tokens.
 JSON_STRING = r'"(?:[^"\\]|\\.)*"'

@@ -10,7 +10,6 @@ from ledgerlake.operators.calendar import date_bounds as _date_bounds
 from ledgerlake.operators.calendar import date_spine
 from ledgerlake.operators.dedup import first_per_key
 from ledgerlake.operators.joins import enrich_left
-from ledgerlake.operators.skew import split_hot_keys_join
 from ledgerlake.schemas import FCT_PAYMENT_COLUMNS, STG_LOAN_COLUMNS
 
 BORROWER_ATTRIBUTES = ["credit_score", "employment", "annual_income", "years_employed"]
@@ -60,22 +59,13 @@ def payment_date_keys(stg_payments: DataFrame) -> DataFrame:
     return with_payment_date_key(stg_payments).select("payment_id", "payment_date_key")
 
 
-def fct_payments(stg_payments: DataFrame, dim_loans_df: DataFrame,
-                 hot_loans: list | None = None) -> DataFrame:
+def fct_payments(stg_payments: DataFrame, dim_loans_df: DataFrame) -> DataFrame:
     """Payment fact: each staged payment with its loan's customer and a UTC date key.
 
     Row count equals the staged payments: unknown, NULL, padded or re-cased
-    loan ids get a NULL customer. Payments of ``hot_loans`` (loan ids known
-    to hold very many payments, see ``find_hot_keys``) are spread over
-    several join tasks.
+    loan ids get a NULL customer.
     """
-    payments = with_payment_date_key(stg_payments)
-    if hot_loans:
-        enriched = split_hot_keys_join(payments, dim_loans_df.select("loan_id", "customer_id"),
-                                       "loan_id", "left", hot_loans, spread_by="payment_id")
-    else:
-        enriched = enrich_left(payments, dim_loans_df, "loan_id", ["customer_id"])
-    return enriched.select(*FCT_PAYMENT_COLUMNS)
+    return enrich_left(with_payment_date_key(stg_payments), dim_loans_df, "loan_id", ["customer_id"]).select(*FCT_PAYMENT_COLUMNS)
 
 
 def calendar_parts_of_loans(stg_loans: DataFrame) -> DataFrame:

@@ -16,14 +16,14 @@ from ledgerlake.functions.dates import parse_utc_timestamp
 from ledgerlake.functions.json import STRICT_JSON
 
 # Canonical values the landed records should use.
-LOAN_ID = r"^L[0-9]{10}$"
-CUSTOMER_ID = r"^C[0-9]{10}$"
-PAYMENT_ID = r"^P[0-9]{12}$"
-PLAIN_AMOUNT = r"^[0-9]+(\.[0-9]{1,2})?$"
-PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
-PLAIN_INTEGER = r"^[0-9]+$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ZONED_TIMESTAMP = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+LOAN_ID = r"^L[0-9]{10}\z"
+CUSTOMER_ID = r"^C[0-9]{10}\z"
+PAYMENT_ID = r"^P[0-9]{12}\z"
+PLAIN_AMOUNT = r"^[0-9]+(\.[0-9]{1,2})?\z"
+PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
+PLAIN_INTEGER = r"^[0-9]+\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ZONED_TIMESTAMP = r"(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 PRODUCT_TYPES = ["personal", "auto", "mortgage", "student"]
 CHANNELS = ["partner", "branch", "online", "broker"]
 STATUSES = ["active", "closed", "default", "charged_off"]
@@ -82,10 +82,10 @@ def loan_record_violations(loans: DataFrame) -> DataFrame:
               & (F.col("principal_amount").try_cast("double") <= 0)),
         _required("interest_rate"), _pattern("interest_rate", PLAIN_DECIMAL, "plain_decimal"),
         _rule("interest_rate", "range_0_100", F.col("interest_rate").rlike(PLAIN_DECIMAL)
-              & ~F.col("interest_rate").try_cast("double").between(0, 100)),
+              & ~F.coalesce(F.col("interest_rate").try_cast("double").between(0, 100), F.lit(False))),
         _required("term_months"), _pattern("term_months", PLAIN_INTEGER, "plain_integer"),
         _rule("term_months", "range_12_360", F.col("term_months").rlike(PLAIN_INTEGER)
-              & ~F.col("term_months").try_cast("int").between(12, 360)),
+              & ~F.coalesce(F.col("term_months").try_cast("int").between(12, 360), F.lit(False))),
         _required("origination_date"), _pattern("origination_date", ISO_DATE, "iso_date"),
         _rule("origination_date", "existing_date", F.col("origination_date").rlike(ISO_DATE)
               & F.try_to_date(F.col("origination_date"), "yyyy-MM-dd").isNull()),

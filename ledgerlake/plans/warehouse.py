@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.operators.skew import DEFAULT_HOT_KEY_ROWS, find_hot_keys
 from ledgerlake.plans import delinquency, quality, staging, star
 from ledgerlake.sources.raw import ingest_loans, ingest_payments
 from ledgerlake.sources.store import TableStore, new_run_id
@@ -97,13 +96,11 @@ def stage_metrics(raw_loans: DataFrame, raw_payments: DataFrame) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, loan_records: DataFrame, payment_events: DataFrame,
-                      root: str, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+                      root: str) -> DataFrame:
     """Rebuild every warehouse table from the landed rows and publish them as one run.
 
     Returns one row per written table with its row count. Failed quality
-    checks are recorded in ``quality_report`` and never stop the run. Loans
-    with at least ``hot_key_rows`` staged payments are split across tasks
-    when the payment fact is joined to the loans.
+    checks are recorded in ``quality_report`` and never stop the run.
     """
     store = TableStore(spark, root)
     run = new_run_id()
@@ -129,11 +126,8 @@ def refresh_warehouse(spark: SparkSession, loan_records: DataFrame, payment_even
     dim_l = put(star.dim_loans(stg_l), "dim_loans")
     put(star.dim_customers(stg_l), "dim_customers")
     put(star.dim_dates(stg_l, stg_p), "dim_dates")
-    # No loan can hold hot_key_rows payments when the whole table has fewer.
-    hot_loans = (find_hot_keys(stg_p, "loan_id", hot_key_rows)
-                 if counts["stg_payments"] >= hot_key_rows else [])
     counts["fct_payments"] = store.write(
-        star.fct_payments(stg_p, dim_l, hot_loans), run, "fct_payments",
+        star.fct_payments(stg_p, dim_l), run, "fct_payments",
         observe={"orphans": F.count_if(F.col("customer_id").isNull())})
     orphans = int(store.last_observed["orphans"])
     fct = store.read(run, "fct_payments")

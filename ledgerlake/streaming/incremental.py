@@ -43,8 +43,9 @@ class IncrementalPaymentFact(PaymentStream):
         super().process_batch(batch, batch_id)
         log = self._read_log("winners")
         new = log.where(F.col("batch_id") == batch_id)
+        ids = new.select(F.col("payment_id").alias("new_id"))
         replaced_months = (log.where(F.col("batch_id") < batch_id)
-                           .join(new.select("payment_id"), "payment_id", "left_semi")
+                           .join(ids, F.col("payment_id").eqNullSafe(F.col("new_id")), "left_semi")
                            .select(payment_month(F.col("timestamp_utc")).alias("m")))
         touched = (new.select(payment_month(F.col("timestamp_utc")).alias("m"))
                    .unionByName(replaced_months).distinct())

@@ -155,3 +155,14 @@ def test_flatten_payment_json(spark):
         (None, None, None, None, None),
         (None, None, None, None, "x"),
     ]
+
+
+def test_only_one_whole_object_is_valid_json(spark):
+    """Made-up borrower texts with something after the object."""
+    cases = {'{"a":1}': True, '{"a":1}]}': False, '{"a":1}] [{"b":2}': False, '{"a":1},{"b":2}': False, "": True}
+    rows = spark.createDataFrame([(t,) for t in cases], "t string")
+    got = rows.select("t", borrower_valid(parse_borrower(repair_json(F.col("t")))).alias("ok")).collect()
+    assert {r["t"]: r["ok"] for r in got} == cases
+    score = spark.createDataFrame([('{"annual_income":"700\\n"}',), ('{"annual_income":"700"}',)], "t string")
+    b = borrower_columns(parse_borrower(repair_json(F.col("t"))))
+    assert [r[0] for r in score.select(b["annual_income"]).collect()] == [None, 700.0]

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import keys_not_in
-from ledgerlake.plans import delinquency, staging, star, upsert
+from ledgerlake.plans import delinquency, reports, schedule, staging, star, upsert
 from ledgerlake.schemas import RAW_LOAN_CHANGES, RAW_LOANS, RAW_PAYMENTS
 
 GOOD_JSON = '{"credit_score": 700, "employment": "salaried", "annual_income": 50000, "years_employed": 3}'
@@ -163,17 +163,33 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     assert run(1) == run(7)
 
 
-def test_hot_key_split_join_equals_plain_join(spark, data_root):
-    from ledgerlake.operators.skew import find_hot_keys, split_hot_keys_join
-    from ledgerlake.sources.raw import read_loan_records, read_payment_events
-    d = str(data_root / "odd")
-    stg_p = staging.stg_payments(read_payment_events(spark, d))
-    dim = star.dim_loans(staging.stg_loans(read_loan_records(spark, d)))
-    hot = find_hot_keys(stg_p, "loan_id", min_rows=200)
-    assert "L0000000007" in hot
-    plain = star.fct_payments(stg_p, dim)
-    split = star.fct_payments(stg_p, dim, hot_loans=hot)
-    assert sorted(map(repr, split.collect())) == sorted(map(repr, plain.collect()))
-    inner = split_hot_keys_join(stg_p.select("payment_id", "loan_id"), dim.select("loan_id", "status"),
-                                "loan_id", "inner", hot, spread_by="payment_id", buckets=5)
-    assert inner.count() == stg_p.join(dim.select("loan_id", "status"), "loan_id").count()
+def test_not_in_joins_large_parents_by_shuffle(spark):
+    """The parent's keys grow with the data, so they are never sent whole to every task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        keys = spark.range(100).select(F.col("id").cast("string").alias("loan_id"))
+        missing = keys_not_in(keys, keys.where("loan_id != '7'"), "loan_id", "loan_id")
+        assert [r["loan_id"] for r in missing.collect()] == ["7"]
+        assert "BroadcastHashJoin" not in missing._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_terms_beyond_any_calendar(spark):
+    """Made-up loans whose term no date can hold, and one whose instalment is next to nothing."""
+    loans = spark.createDataFrame(
+        [("long", 2000000000, 1000.0), ("negative", -2000000000, 1000.0), ("tiny", 12, 1e-300)],
+        "loan_id string, term_months int, principal_amount double").selectExpr(
+        "*", "'c' customer_id", "'auto' product_type", "'active' status", "5.0D interest_rate",
+        "date'2020-01-31' origination_date")
+    payments = loans.selectExpr("loan_id payment_id", "loan_id", "1e6D amount",
+                                "timestamp_ntz'2022-03-01 00:00:00' timestamp_utc")
+    outside = reports.payments_outside_loan_term(payments, loans).collect()
+    assert sorted((r["loan_id"], r["position"], r["maturity_date"] is None) for r in outside) == [
+        ("negative", "after_maturity", True), ("tiny", "after_maturity", False)]
+    status = {r["loan_id"]: r for r in schedule.loan_schedule_status(loans, payments, "2022-06-30").collect()}
+    assert sorted(status) == ["long", "tiny"]
+    assert status["tiny"]["instalments_due"] == 12 and status["tiny"]["days_past_due"] == 0
+    assert schedule.schedule_delinquency(loans, payments, "2022-06-30").count() == 1
+    counted = schedule.customers_with_inconsistent_payments(loans, payments).first()
+    assert (counted["payments"], counted["after_maturity"], counted["before_origination"]) == (3, 2, 0)
