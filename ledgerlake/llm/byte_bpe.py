@@ -30,7 +30,7 @@ from ledgerlake.llm.words import ranges, text_buffer
 #: The pattern whose matches are encoded separately.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Pieces of text that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 #: The character that stands for each byte in byte-level vocabularies: printable Latin-1
 #: characters for themselves, the other bytes from U+0100 on in ascending order.
@@ -96,15 +96,10 @@ def tokenizer_from_ranks(path: str) -> str:
     return Tokenizer(model).to_str()
 
 
-class Codec:
-    """Encodes and decodes batches of texts with a byte-level BPE given as JSON."""
+class TokenBytes:
+    """The bytes of each token of a byte-level vocabulary; all that decoding needs."""
 
-    def __init__(self, tokenizer: str):
-        library = Tokenizer.from_str(tokenizer)
-        if library.normalizer is not None:
-            raise ValueError("a byte-level tokenizer must not normalize texts")
-        self.library = Tokenizer(library.model)
-        self.library.pre_tokenizer = pre_tokenizers.Split(" ", "removed")
+    def __init__(self, library: Tokenizer):
         vocabulary = library.get_vocab(with_added_tokens=False)
         names = [b""] * (max(vocabulary.values()) + 1)
         for name, number in vocabulary.items():
@@ -112,6 +107,22 @@ class Codec:
         self.lengths = np.array([len(name) for name in names])
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(names), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes of the ids' tokens, one after the other."""
+        return self.bytes[ranges(self.starts[ids], self.lengths[ids])]
+
+
+class Codec(TokenBytes):
+    """Encodes and decodes batches of texts with a byte-level BPE given as JSON."""
+
+    def __init__(self, tokenizer: str):
+        library = Tokenizer.from_str(tokenizer)
+        if library.normalizer is not None:
+            raise ValueError("a byte-level tokenizer must not normalize texts")
+        super().__init__(library)
+        self.library = Tokenizer(library.model)
+        self.library.pre_tokenizer = pre_tokenizers.Split(" ", "removed")
         self.pieces: dict[bytes, bytes] = {}
 
     def _learn(self, pieces: list[bytes]) -> None:
@@ -160,12 +171,8 @@ class Codec:
         base = np.concatenate([[0], np.cumsum(leads)])[at[:-1]]
         return number[begin] - np.repeat(base, np.diff(edges)), ~leads[begin]
 
-    def decode(self, ids: np.ndarray) -> np.ndarray:
-        """The bytes of the ids' tokens, one after the other."""
-        return self.bytes[ranges(self.starts[ids], self.lengths[ids])]
-
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _codec(tokenizer: str) -> Codec:
     return Codec(tokenizer)
 
@@ -200,13 +207,12 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     Bytes of a character split by the end of a list stay as they are;
     ``make_valid_utf8`` or joining neighbouring lists makes them text.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = encoded.sparkSession.sparkContext.broadcast(TokenBytes(Tokenizer.from_str(tokenizer)))
 
     @F.pandas_udf("binary")
     def decode(lists):
         import pandas as pd
-        codec = shared_codec(shared)
-        return pd.Series([codec.decode(ids).tobytes() for ids in lists], dtype=object)
+        return pd.Series([shared.value.decode(ids).tobytes() for ids in lists], dtype=object)
 
     return encoded.withColumn("decoded", decode("ids"))
 
