@@ -43,7 +43,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """doc_id, ids, n_tokens and the text that the ids decode to."""
     tokenizer = byte_bpe.tokenizer_from_ranks(
         os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, tokenizer), tokenizer)
+    decoded = byte_bpe.encode_texts(docs, tokenizer, decode=True)
     return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
                           F.col("decoded").cast("string").alias("text"))
 

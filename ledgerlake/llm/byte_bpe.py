@@ -182,9 +182,13 @@ def shared_codec(tokenizer: Broadcast) -> Codec:
     return _codec(tokenizer.value)
 
 
-def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: str, decode: bool = False) -> DataFrame:
     """doc_id, ``ids``, ``starts`` (the character each token begins in) and ``n_split``, how many
-    tokens begin inside a character. ``tokenizer`` is a tokenizer's JSON text."""
+    tokens begin inside a character. ``tokenizer`` is a tokenizer's JSON text.
+
+    With ``decode``, ``decoded`` has the bytes that the ids stand for, read back
+    in the same worker, which spares a second set of workers.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -194,11 +198,15 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
         total = np.concatenate([[0], np.cumsum(inside)])
         lists = [pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(x.astype(np.int32)))
                  for x in (ids, starts)]
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), *lists, pa.array(total[edges[1:]] - total[edges[:-1]])],
-                                          ["doc_id", "ids", "starts", "n_split"])
+        columns = [batch.column("doc_id"), *lists, pa.array(total[edges[1:]] - total[edges[:-1]])]
+        names = ["doc_id", "ids", "starts", "n_split"]
+        if decode:
+            columns.append(pa.array([codec.decode(ids[a:b]).tobytes() for a, b in zip(edges, edges[1:])], pa.binary()))
+            names.append("decoded")
+        return pa.RecordBatch.from_arrays(columns, names)
 
     return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), ["doc_id", "text"],
-                     "doc_id long, ids array<int>, starts array<int>, n_split long", work)
+                     "doc_id long, ids array<int>, starts array<int>, n_split long" + ", decoded binary" * decode, work)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -229,7 +237,7 @@ def document_tokens(spark: SparkSession, tables: str, folder: str | None = None)
     ranks = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     tokenizer = tokenizer_from_ranks(ranks)
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    return (decode_ids(encode_texts(docs, tokenizer), tokenizer)
+    return (encode_texts(docs, tokenizer, decode=True)
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                     F.sha2(ids_text().cast("binary"), 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256"), "n_split"))

@@ -98,8 +98,10 @@ def test_byte_bpe_equals_its_library_and_round_trips(docs, empty):
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
     odd = docs.select("doc_id", F.concat("text", F.lit("  \n\u3000don't 日本🙂 \t x-- ")).alias("text"))
     got = by_id(byte_bpe.decode_ids(byte_bpe.encode_texts(odd, tokenizer), tokenizer))
+    again = by_id(byte_bpe.encode_texts(odd, tokenizer, decode=True))
     for r in odd.collect():
         g = got[r.doc_id]
+        assert bytes(again[r.doc_id].decoded) == bytes(g.decoded)
         assert g.ids == library.encode_ordinary(r.text or "") and bytes(g.decoded).decode() == (r.text or "")
         ends = np.cumsum([0] + [len(library.decode_single_token_bytes(i)) for i in g.ids])[:-1]
         raw = (r.text or "").encode()
