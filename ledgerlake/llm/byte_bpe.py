@@ -30,7 +30,7 @@ from ledgerlake.llm.words import ranges, text_buffer
 #: The pattern whose matches are encoded separately.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Pieces of text that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 #: The character that stands for each byte in byte-level vocabularies: printable Latin-1
 #: characters for themselves, the other bytes from U+0100 on in ascending order.

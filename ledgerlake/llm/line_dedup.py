@@ -13,7 +13,6 @@ text stays as it is. Empty texts and tables stay empty.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,8 +87,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             .where(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line", "lines"))
 
 
-@F.pandas_udf(T.StringType())
-def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
+@F.arrow_udf(T.StringType())
+def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
     def cut(text, spans):
         if spans is None or text is None:
             return text
@@ -99,7 +98,7 @@ def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
             keep[span["line"]: span["line"] + span["lines"]] = False
         return "\n".join([line for line, kept in zip(lines, keep) if kept])
 
-    return pd.Series([cut(text, spans) for text, spans in zip(texts, removed)], dtype=object)
+    return pa.array([cut(text.as_py(), spans.as_py()) for text, spans in zip(texts, removed)], pa.string())
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:

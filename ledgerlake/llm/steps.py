@@ -44,12 +44,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def map_texts(df: DataFrame, columns: list[str], schema: str,
               work: Callable[[pa.RecordBatch], pa.RecordBatch | None], text: str = "text") -> DataFrame:
-    """Run ``work`` over small batches of whole texts; ``columns`` are those that it reads."""
+    """Run ``work`` over small batches of whole texts; ``columns`` are those that it reads.
+
+    Workers outlive their tasks, so each batch's Arrow memory goes back to the system.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
             out = work(batch)
             if out is not None and out.num_rows:
                 yield out
+            del batch, out
+            pa.default_memory_pool().release_unused()
 
     return df.select(*columns).mapInArrow(run, schema)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.learning import held_out, sample
 from ledgerlake.llm.steps import map_texts, stored
-from ledgerlake.llm.words import Words, byte_grams, distinct_words, sums
+from ledgerlake.llm.words import Words, byte_grams, distinct_words, slices, sums
 
 ORDER = 5
 DISCOUNT = 0.95
@@ -173,11 +173,11 @@ def score(docs: DataFrame, model: SpellingModel | None) -> DataFrame:
         return docs.withColumn("toxicity", F.lit(0.0))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def toxicity(text):
-        import pandas as pd
-        parts = [shared.value.scores(pa.array(text.iloc[i:i + 500], pa.string())) for i in range(0, len(text), 500)]
-        return pd.Series(np.concatenate(parts) if parts else [], dtype=float)
+    @F.arrow_udf("double")
+    def toxicity(text: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([text], ["text"])
+        parts = [shared.value.scores(part.column("text")) for part in slices(iter([batch]))]
+        return pa.array(np.concatenate(parts) if parts else [], pa.float64())
 
     return docs.withColumn("toxicity", toxicity("text"))
 
