@@ -91,17 +91,31 @@ def borrower_columns(parsed: Column) -> dict[str, Column]:
     }
 
 
+def _as_written(c: Column, key: str, value: Column) -> Column:
+    """``value`` of ``key`` in the JSON text ``c``, a number with the digits that the text has.
+
+    The parser turns 1.50 into 1.5. Only a value that looks like a number and
+    isn't found as the key's quoted text is looked up in the JSON text again.
+    """
+    quoted = [F.contains(c, F.concat(F.lit(f'"{key}":{space}"'), value, F.lit('"'))) for space in ("", " ")]
+    written = F.regexp_extract_all(c, F.lit(f'"{key}"\\s*:\\s*("?-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda x: F.ltrim(x, F.lit('"')).try_cast("double") == value.try_cast("double"))
+    last = F.try_element_at(same, F.lit(-1))
+    return (F.when(value.rlike("^-?[0-9]") & ~quoted[0] & ~quoted[1] & ~last.startswith('"'), last)
+            .otherwise(value))
+
+
 def flatten_payment_method(c: Column) -> dict[str, Column]:
     """type, details.last_four and details.bank of a payment_method JSON text."""
     pm = F.from_json(c, PAYMENT_METHOD_SCHEMA)
     return {
-        "payment_method_type": pm["type"],
-        "payment_last_four": pm["details"]["last_four"],
-        "payment_bank": pm["details"]["bank"],
+        "payment_method_type": _as_written(c, "type", pm["type"]),
+        "payment_last_four": _as_written(c, "last_four", pm["details"]["last_four"]),
+        "payment_bank": _as_written(c, "bank", pm["details"]["bank"]),
     }
 
 
 def flatten_metadata(c: Column) -> dict[str, Column]:
     """source and user_agent of a payment metadata JSON text."""
     md = F.from_json(c, METADATA_SCHEMA)
-    return {"source": md["source"], "user_agent": md["user_agent"]}
+    return {name: _as_written(c, name, md[name]) for name in ("source", "user_agent")}

@@ -57,8 +57,9 @@ def first_seen_positions(raw: DataFrame, key: str = "loan_id") -> DataFrame:
 
 def first_seen_loans(raw: DataFrame) -> DataFrame:
     """First row per loan_id in file order, all columns unchanged."""
-    first = first_seen_positions(raw)
-    return raw.join(first, POSITION, "left_semi").select(*raw.columns)
+    first = first_per_key(drop_missing_keys(raw), "loan_id", [F.col("source_file"), F.col("line_number")],
+                          [c for c in raw.columns if c != "loan_id"])
+    return first.select(*raw.columns)
 
 
 def parsed_loan_columns(df: DataFrame) -> DataFrame:
@@ -195,25 +196,22 @@ def earliest_payment_positions(raw: DataFrame) -> DataFrame:
 
 
 def _keep_one_copy(joined: DataFrame) -> DataFrame:
-    copy = F.row_number().over(Window.partitionBy(*POSITION).orderBy(F.col("source_file")))
-    return (joined.withColumn("_copy", copy)
-            .withColumn("is_kept", F.coalesce(F.col("is_first"), F.lit(False)) & (F.col("_copy") == 1))
-            .drop("is_first", "_copy"))
-
-
-def mark_kept_copy(raw: DataFrame) -> DataFrame:
     """Add ``is_kept``: true on exactly one copy of each payment_id's winning line.
 
     Lines repeated by a file delivered twice share their position; a small
     window over the position (a few identical rows at most, and already
     clustered by the join) keeps one copy.
     """
-    return _keep_one_copy(raw.join(earliest_payment_positions(raw), POSITION, "left"))
+    copy = F.row_number().over(Window.partitionBy(*POSITION).orderBy(F.col("source_file")))
+    return (joined.withColumn("_copy", copy)
+            .withColumn("is_kept", F.coalesce(F.col("is_first"), F.lit(False)) & (F.col("_copy") == 1))
+            .drop("is_first", "_copy"))
 
 
 def earliest_payment_per_id(raw: DataFrame) -> DataFrame:
     """One line per payment_id: smallest timestamp text, NULL last, ties by file order."""
-    return mark_kept_copy(raw).where("is_kept").select(*raw.columns)
+    first = first_per_key(raw, "payment_id", payment_order(), [c for c in raw.columns if c != "payment_id"])
+    return first.select(*raw.columns)
 
 
 def parsed_payment_columns(df: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.plans import delinquency, quality, staging, star
+from ledgerlake.sources.files import as_landed, read_loan_csv, read_payment_jsonl
 from ledgerlake.sources.raw import ingest_loans, ingest_payments
 from ledgerlake.sources.store import TableStore, new_run_id
 
@@ -140,3 +141,10 @@ def refresh_warehouse(spark: SparkSession, loan_records: DataFrame, payment_even
 
     written = [(name, counts[name]) for name in WAREHOUSE_TABLES]
     return spark.createDataFrame(written, "table_name string, row_count long")
+
+
+def refresh_from_files(spark: SparkSession, loan_csv: str | list[str], payment_jsonl: str | list[str],
+                       root: str) -> DataFrame:
+    """``refresh_warehouse`` straight from loan CSV files and payment JSON-lines files."""
+    return refresh_warehouse(spark, as_landed(read_loan_csv(spark, loan_csv)),
+                             as_landed(read_payment_jsonl(spark, payment_jsonl)), root)

@@ -144,6 +144,7 @@ def test_flatten_payment_json(spark):
         ('{"type": "wire"}', '{"source": null}'),
         ('{"details": null}', "{}"),
         (None, '{"user_agent": "x"}'),
+        ('{"details": {"type": 1, "last_four": 0.10, "bank": "1.5"}, "type" : 1.50}', '{"source": -2e3}'),
     ]
     df = spark.createDataFrame(rows, "pm string, md string")
     cols = {**flatten_payment_method(F.col("pm")), **flatten_metadata(F.col("md"))}
@@ -154,6 +155,7 @@ def test_flatten_payment_json(spark):
         ("wire", None, None, None, None),
         (None, None, None, None, None),
         (None, None, None, None, "x"),
+        ("1.50", "0.10", "1.5", "-2e3", None),
     ]
 
 
