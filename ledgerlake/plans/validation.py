@@ -57,7 +57,14 @@ def _allowed(field: str, values: list[str]) -> Column:
 
 
 def _object(text: Column, schema: str) -> Column:
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", STRICT_JSON)
+    """The one strict JSON object that ``text`` is, in an array; NULL for any other text.
+
+    An object after the text marks the end, so nothing can follow unseen.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"1"}]')),
+                         f"array<{schema[:-1]},_end:string>>", STRICT_JSON)
+    whole = (F.size(parsed) == 2) & (F.try_element_at(parsed, F.lit(2))["_end"] == "1")
+    return F.when(whole & F.try_element_at(parsed, F.lit(1)).isNotNull(), F.slice(parsed, 1, 1))
 
 
 def _violations(df: DataFrame, table: str, record_id: str, rules: list[Column]) -> DataFrame:
@@ -131,7 +138,7 @@ def payment_event_violations(payments: DataFrame) -> DataFrame:
               & ~F.coalesce(method["type"].isin(PAYMENT_TYPES), F.lit(False))),
         _rule("payment_method.details.last_four", "four_digits", has_method
               & F.coalesce(method["type"] != "check", F.lit(True))
-              & ~F.coalesce(method["details"]["last_four"].rlike(r"^[0-9]{4}$"), F.lit(False))),
+              & ~F.coalesce(method["details"]["last_four"].rlike(r"^[0-9]{4}\z"), F.lit(False))),
         _rule("metadata", "json_object", F.col("metadata").isNotNull() & ~F.coalesce(n_meta == 1, F.lit(False))),
         _rule("metadata.source", "allowed_values", F.coalesce(n_meta == 1, F.lit(False))
               & ~F.coalesce(meta["source"].isin(SOURCES), F.lit(False))),
