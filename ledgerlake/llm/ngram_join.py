@@ -5,9 +5,9 @@ three-word shingles (A-Z in lower case) reaches the threshold. The join is
 exact and never lists all pairs of a group of copies:
 
 1. Documents with equal sets become one class; only its smallest doc_id goes on.
-2. A class without any near partner is set aside: a linked pair differs in few
-   shingles, so, dealt by hash into one part more than that, the two sets agree
-   on at least one whole part.
+2. Most classes without a near partner are set aside: a linked set has at most
+   100 - percent of its shingles to itself. Those in a quarter of the hash range
+   suffice to show that a set has more.
 3. The other classes sort their shingles from rare to frequent. Linked classes
    share a shingle of their prefixes, early enough for the overlap needed.
    Classes of the same size and prefix form a group, and only its most usual
@@ -24,20 +24,18 @@ nothing. Rows with the same doc_id are taken as copies of one document.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.steps import map_texts, stored
-from ledgerlake.llm.words import Words, mix, ranges, window_hashes
+from ledgerlake.llm.words import Words, mix, window_hashes
 
 SHINGLE_WORDS = 3
 PERCENT = 90
-#: Sizes up to this factor apart are dealt into the same number of parts.
-BAND = 1.5
+#: Shingles whose hash begins with so many zero bits are looked up first.
+FIRST_BITS = 2
 #: 64-bit words of parity bits per set.
 PARITY_WORDS = 16
 
@@ -66,46 +64,20 @@ class Shingles:
         self.first = np.searchsorted(self.owner, np.arange(len(counts) + 1))
 
 
-def _band(size: np.ndarray) -> np.ndarray:
-    return np.floor(np.log(np.maximum(size, 1)) / math.log(BAND) + 1e-9).astype(np.int64)
-
-
-def _summaries(percent: int, size: int):
-    """Work that returns each document's set size, two sums that stand for its set, and the sums of its parts."""
+def _summaries(size: int):
+    """Work that returns each document's set size, two sums that stand for its set, and its first shingles by hash."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = Shingles(batch.column("text"), size)
-        n = np.diff(sets.first)
-        total = [np.concatenate([[np.uint64(0)], np.cumsum(mix(sets.value + np.uint64(k)))]) for k in (1, 2)]
         low, high = sets.first[:-1], sets.first[1:]
-        signs, owners = [], []
-        own = _band(n)
-        # A partner up to 100 / percent times as large deals its shingles by its own band.
-        for band, some in ((own, n > 0), (own + 1, (n > 0) & (_band(n * 100 // percent) > own))):
-            texts = np.flatnonzero(some)
-            # The union is at most 100 / percent times the smaller set, which bounds what may differ.
-            largest = BAND ** (band[texts] + 1.0)
-            parts = np.floor(largest * (100 - percent) / percent + 1e-6).astype(np.int64) + 1
-            number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-            text, many = np.repeat(texts, parts), np.repeat(parts, parts)
-            # Shingles are sorted by hash, so the k-th part of the hash range is one run of them.
-            count = n[texts]
-            share = ((sets.value[ranges(low[texts], count)] >> np.uint64(32)).astype(np.float64)
-                     * np.repeat(parts, count) / 2.0 ** 32).astype(np.int64)
-            key = np.repeat(np.cumsum(parts) - parts, count) + share
-            cut = np.searchsorted(key, np.arange(parts.sum() + 1))
-            value = np.concatenate([[np.uint64(0)], np.cumsum(mix(sets.value[ranges(low[texts], count)]))])
-            signs.append(mix(value[cut[1:]] - value[cut[:-1]] + mix(number.astype(np.uint64) * np.uint64(1 << 20)
-                                                                     + many.astype(np.uint64))))
-            owners.append(text)
-        sign, owner = np.concatenate(signs), np.concatenate(owners)
-        order = np.argsort(owner, kind="stable")
-        lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[order], np.arange(len(n) + 1)).astype(np.int32)),
-                                         pa.array(sign[order].astype(np.int64)))
+        total = [np.concatenate([[np.uint64(0)], np.cumsum(mix(sets.value + np.uint64(k)))]) for k in (1, 2)]
+        early = sets.value >> np.uint64(64 - FIRST_BITS) == 0
+        offsets = np.concatenate([[0], np.cumsum(early)])[sets.first]
+        lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(sets.value[early].astype(np.int64)))
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(n.astype(np.int64)),
+            [batch.column("doc_id"), pa.array((high - low).astype(np.int64)),
              *[pa.array((t[high] - t[low]).astype(np.int64)) for t in total], lists],
-            ["doc_id", "n_shingles", "sum1", "sum2", "parts"])
+            ["doc_id", "n_shingles", "sum1", "sum2", "early"])
 
     return work
 
@@ -165,15 +137,17 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE_
     """One row per document: doc_id, n_shingles and component_id, the smallest doc_id of its group."""
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sets = stored(map_texts(texts, ["doc_id", "text"],
-                            "doc_id long, n_shingles long, sum1 long, sum2 long, parts array<long>",
-                            _summaries(percent, size)), "summaries")
+                            "doc_id long, n_shingles long, sum1 long, sum2 long, early array<long>",
+                            _summaries(size)), "summaries")
     same = ["n_shingles", "sum1", "sum2"]
     classes = stored(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id")), "classes")
-    parts = (sets.join(classes.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
-             .select(F.col("doc_id").alias("id"), F.explode("parts").alias("part")))
-    agreed = stored(parts.groupBy("part").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-                    .where("low < high").select("part"), "agreed_parts")
-    near = stored(parts.join(agreed, "part", "left_semi").select("id").distinct(), "near")
+    # Copies have the same sum, so a shingle with one sum only belongs to one class.
+    alone = (sets.select("sum1", F.explode("early").alias("shingle"))
+             .groupBy("shingle").agg(F.min("sum1").alias("sum1"), F.max("sum1").alias("other"))
+             .where("sum1 = other").groupBy("sum1").agg(F.count(F.lit(1)).alias("alone")))
+    near = stored(classes.join(alone, "sum1", "left")
+                  .where(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n_shingles"))
+                  .select("id").distinct(), "near")
     lists = stored(map_texts(texts.join(near, F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"]),
                              ["doc_id", "text"], "id long, shingles array<long>, parity array<long>", _shingle_lists(size)), "sets")
 
