@@ -1,10 +1,14 @@
 """Removal of multi-line passages that occur again, in the same text or in another.
 
-Texts are cut into chunks of lines at places that depend on the lines alone: a
-rolling hash over the last two line hashes decides where a chunk ends, so lines
-added before a passage don't shift its chunks. A chunk of at least two lines
-with a word that occurs more than once is compared byte by byte, and all but
-its first occurrence (smallest doc_id, then position) are removed.
+A passage is a run of at least two lines with words, and of at least four words
+in all, so that two stray one-word lines don't count. Wherever a passage occurs
+again, byte for byte, its lines are removed; the first occurrence (smallest
+doc_id, then position) stays, and so do occurrences that overlap it.
+
+From each line the shortest passage that begins there and the shortest that
+ends there are compared. Together they cover every line of any longer passage,
+whatever surrounds it. Two passages are the same if their 128-bit BLAKE2
+digests are.
 
 Rows that share a doc_id are taken as one document. A row without doc_id or
 text stays as it is. Empty texts and tables stay empty.
@@ -12,6 +16,8 @@ text stays as it is. Empty texts and tables stay empty.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,72 +25,51 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.llm.steps import map_texts, stored
-from ledgerlake.llm.words import WHITE, counts_in, hash_spans, mix, text_buffer
+from ledgerlake.llm.words import Words, counts_in
 
-#: A chunk ends after one line in so many, on average.
-LINES_PER_CHUNK = 4
-MIN_LINES = 2
+MIN_WORDS = 4
 _REMOVED = "removed lines of the text"
 
 
-def _chunks(column: pa.Array) -> dict[str, np.ndarray]:
-    """The multi-line chunks of a batch: text number, first line, number of lines, hash, byte span."""
-    data, offsets = text_buffer(column)
+def _passages(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Digest, document, first and last line of the shortest passages from and up to each line."""
+    words = Words(batch.column("text"))
+    data, offsets = words.data, words.offsets
     breaks = np.flatnonzero(data == 10)
     start = np.sort(np.concatenate([offsets[:-1], breaks + 1]))
     stop = np.sort(np.concatenate([breaks, offsets[1:]]))
     per_text = counts_in(data == 10, offsets) + 1
     owner = np.repeat(np.arange(len(per_text)), per_text)
-    line = np.zeros(len(start), np.uint64)
-    full = stop > start
-    if full.any():
-        line[full] = hash_spans(data, start[full], stop[full])
-    before = np.concatenate([[np.uint64(0)], line[:-1]])
-    first_of_text = np.cumsum(per_text) - per_text
-    before[first_of_text] = 0
-    ends = mix(line * np.uint64(3) + before) % np.uint64(LINES_PER_CHUNK) == 0
-    ends[first_of_text + per_text - 1] = True
-    last = np.flatnonzero(ends)
-    first = np.concatenate([[0], last[:-1] + 1])
-    value = np.add.reduceat(mix(line + np.uint64(1)) * mix(np.arange(len(line)).astype(np.uint64) - np.repeat(
-        first, last - first + 1).astype(np.uint64) + np.uint64(7)), first)
-    visible = np.concatenate([[0], np.cumsum(~WHITE[data])])
-    keep = (last - first + 1 >= MIN_LINES) & (visible[stop[last]] > visible[start[first]])
-    first, last = first[keep], last[keep]
-    return {"owner": owner[first], "line": first - first_of_text[owner[first]], "lines": last - first + 1,
-            "chunk": mix(value[keep]).astype(np.int64), "start": start[first], "stop": stop[last]}
-
-
-def _hashes(batch: pa.RecordBatch) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(_chunks(batch.column("text"))["chunk"])], ["chunk"])
-
-
-def _passages(batch: pa.RecordBatch) -> pa.RecordBatch:
-    found = _chunks(batch.column("text"))
-    data, _ = text_buffer(batch.column("text"))
+    line = np.arange(len(start)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+    count = np.searchsorted(words.start, stop) - np.searchsorted(words.start, start)
+    start, stop, owner, line, count = (x[count > 0] for x in (start, stop, owner, line, count))
+    before = np.concatenate([[0], np.cumsum(count)])
+    at = np.arange(len(start))
+    down = np.maximum(at + 1, np.searchsorted(before, before[:-1] + MIN_WORDS) - 1)
+    up = np.minimum(at - 1, np.searchsorted(before, before[1:] - MIN_WORDS, "right") - 1)
+    pairs = np.concatenate([np.stack([at, down], 1)[down < len(at)], np.stack([up, at], 1)[up >= 0]])
+    first, last = np.unique(pairs[owner[pairs[:, 0]] == owner[pairs[:, 1]]], axis=0).T
     raw = data.tobytes()
+    digest = np.frombuffer(b"".join([blake2b(raw[a:b], digest_size=16).digest()
+                                     for a, b in zip(start[first].tolist(), stop[last].tolist())]), np.int64)
     return pa.RecordBatch.from_arrays(
-        [pa.array(found["chunk"]), batch.column("doc_id").take(pa.array(found["owner"])),
-         pa.array(found["line"], pa.int32()), pa.array(found["lines"], pa.int32()),
-         pa.array([raw[a:b] for a, b in zip(found["start"], found["stop"])], pa.binary())],
-        ["chunk", "doc_id", "line", "lines", "passage"])
+        [pa.array(digest[::2]), pa.array(digest[1::2]), batch.column("doc_id").take(pa.array(owner[first])),
+         pa.array(line[first], pa.int32()), pa.array(line[last], pa.int32())],
+        ["high", "low", "doc_id", "line", "last"])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """doc_id, first line and number of lines of each occurrence of a chunk but the first."""
+    """doc_id, first and last line of each occurrence of a passage but the first; they may overlap."""
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
         F.col("doc_id").cast("long"), "text")
-    again = stored(map_texts(texts, ["text"], "chunk long", _hashes)
-                   .groupBy("chunk").count().where("count > 1").select("chunk"), "chunks")
-    passages = stored(
-        map_texts(texts, ["doc_id", "text"], "chunk long, doc_id long, line int, lines int, passage binary", _passages)
-        .join(again, "chunk"), "passages")
-    # Grouping by the bytes themselves tells apart chunks whose hashes are equal by accident.
-    first = stored(passages.groupBy("chunk", "passage").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-                   .withColumnRenamed("chunk", "of"), "first")
-    return (passages.join(first.withColumnRenamed("passage", "bytes"),
-                          (F.col("chunk") == F.col("of")) & (F.col("passage") == F.col("bytes")))
-            .where(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line", "lines"))
+    passages = stored(map_texts(texts, ["doc_id", "text"], "high long, low long, doc_id long, line int, last int",
+                                _passages), "passages")
+    first = (passages.groupBy("high", "low")
+             .agg(F.min(F.struct("doc_id", "line", "last")).alias("first"), F.count("*").alias("times"))
+             .where("times > 1"))
+    return (passages.join(first, ["high", "low"])
+            .where((F.col("doc_id") > F.col("first.doc_id")) | (F.col("line") > F.col("first.last")))
+            .select("doc_id", "line", "last"))
 
 
 @F.arrow_udf(T.StringType())
@@ -95,7 +80,7 @@ def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
         lines = text.split("\n")
         keep = np.ones(len(lines), bool)
         for span in spans:
-            keep[span["line"]: span["line"] + span["lines"]] = False
+            keep[span["line"]: span["last"] + 1] = False
         return "\n".join([line for line, kept in zip(lines, keep) if kept])
 
     return pa.array([cut(text.as_py(), spans.as_py()) for text, spans in zip(texts, removed)], pa.string())
@@ -104,12 +89,13 @@ def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``removed_lines``, how many lines that were."""
     spans = repeated_passages(docs).groupBy(F.col("doc_id").alias("of document")).agg(
-        F.collect_set(F.struct("line", "lines")).alias(_REMOVED))
+        F.collect_set(F.struct("line", "last")).alias(_REMOVED))
     joined = docs.join(spans, docs["doc_id"] == spans["of document"], "left")
-    count = F.aggregate(_REMOVED, F.lit(0), lambda total, span: total + span["lines"])
+    count = F.size(F.array_distinct(F.flatten(F.transform(
+        _REMOVED, lambda span: F.sequence(span["line"], span["last"])))))
     return joined.withColumns({
         "text": F.when(F.col(_REMOVED).isNull(), docs["text"]).otherwise(_without(docs["text"], F.col(_REMOVED))),
-        "removed_lines": F.coalesce(count, F.lit(0))}).drop(_REMOVED, "of document")
+        "removed_lines": F.when(F.col(_REMOVED).isNull(), 0).otherwise(count)}).drop(_REMOVED, "of document")
 
 
 def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:

@@ -142,11 +142,38 @@ def test_repeated_lines(spark, empty):
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, lines string")
     got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert [got[i].text for i in (1, 3, 4, 5, None)] == [rows[0][1], None, "", "alone\nhere", passage]
-    left = got[2].text.split("\n")
-    assert left[:2] == ["b", "c"] and left[-1] == "last" and got[2].removed_lines >= 25
+    assert (got[2].text, got[2].removed_lines) == ("b\nc\nlast", 40)
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_short_repeated_passages_equal_brute_force(spark):
+    """Passages of 2 to 6 lines in different surroundings, blank and one-word lines among them."""
+    rng = random.Random(8)
+    passages = [[" ".join(rng.choices("abcdefgh", k=rng.choice([0, 1, 1, 2, 9]))) for _ in range(2 + i % 5)] for i in range(20)]
+    texts = {}
+    for i in range(150):
+        lines = [f"own {i} {k}" for k in range(rng.randint(0, 6))]
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randint(0, len(lines))
+            lines[at:at] = rng.choice(passages)
+        texts[i] = lines
+    seen, want = {}, {}
+    for i, lines in texts.items():
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines)):
+                run = lines[a:b + 1]
+                if run[0].strip() and run[-1].strip() and len(" ".join(run).split()) >= line_dedup.MIN_WORDS:
+                    doc, end = seen.setdefault(tuple(run), (i, b))
+                    if doc < i or end < a:
+                        gone.update(range(a, b + 1))
+        want[i] = ("\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
+    docs = spark.createDataFrame([(i, "\n".join(x)) for i, x in texts.items()], "doc_id long, text string").repartition(3)
+    got = by_id(line_dedup.remove_repeated_lines(docs))
+    assert {i: (r.text, r.removed_lines) for i, r in got.items()} == want
+    assert sum(n for _, n in want.values()) > 300
+
+
 def test_substring_repeats_equal_brute_force(docs, empty):
     got, seen = by_id(substring_dedup.remove_repeats(docs)), {}
     for r in docs.orderBy("doc_id").collect():
