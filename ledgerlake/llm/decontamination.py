@@ -1,10 +1,10 @@
 """Documents that hold a benchmark item, word for word, edited or paraphrased.
 
-Three-word sequences of the items that are rare in the documents seed the
-search: where a document has one, the words around it are aligned with the
-item by Smith-Waterman (match 1, mismatch or gap -0.5), and the score is
-divided by the item's length. Each item keeps the rarest three quarters of its
-own sequences, so an item that was copied a thousand times keeps seeds too.
+Three words of an item in order seed the search, next to each other or with a
+word or two between them: where a document has them, the words around are
+aligned with the item by Smith-Waterman (match 1, mismatch or gap -0.5), and the
+score is divided by the item's length. Every such triple counts, however often
+documents have it, because an edited copy may have kept no other.
 
 The items are searched in blocks of bounded size, each against all documents.
 Letter case (A-Z) and punctuation at word borders don't count. Items without a
@@ -22,10 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.steps import map_texts, stored
-from ledgerlake.llm.words import LOWER, Words, hash_spans, window_hashes
+from ledgerlake.llm.words import LOWER, Words, hash_spans, mix
 
 SEED_WORDS = 3
-SEED_SHARE = 0.75
+#: Places of a seed's words. A copy that reaches MIN_SCORE has three words in a row with so few
+#: words replaced, left out or added between them that one of the first matches one of the second.
+ITEM_SEEDS = ((0, 1, 2), (0, 1, 3), (0, 2, 3))
+TEXT_SEEDS = (*ITEM_SEEDS, (0, 2, 4), (0, 1, 4), (0, 3, 4))
 PENALTY = 0.5
 #: Share of the best possible score from which a passage counts as a copy of the item.
 MIN_SCORE = 0.5
@@ -49,6 +52,15 @@ def plain_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, np.concatenate([[0], np.cumsum(solid)])[words.first]
 
 
+def seeds(words: np.ndarray, places: tuple[int, ...]) -> np.ndarray:
+    """Hash of the words at ``places`` counted from word i, for each i that has so many after it."""
+    n = max(0, len(words) - places[-1])
+    out = np.zeros(n, np.uint64)
+    for k in places:
+        out = mix(out + words[k: k + n])
+    return out
+
+
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     """Best local alignment score of two word sequences, and where in the passage it ends."""
     steps = PENALTY * np.arange(len(passage) + 1)
@@ -65,9 +77,11 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
 
 @dataclass
 class Items:
-    """A block of items: their words and, sorted by hash, the seeds with item and position."""
+    """A block of items: their words, as numbers in the sorted vocabulary of word hashes, and,
+    sorted by hash, the seeds with item and position."""
 
     ids: np.ndarray
+    vocabulary: np.ndarray
     words: list[np.ndarray]
     seed: np.ndarray
     item: np.ndarray
@@ -77,37 +91,34 @@ class Items:
     def of(cls, ids: np.ndarray, column: pa.Array) -> Items:
         words, first = plain_words(column)
         own = [words[a:b] for a, b in zip(first, first[1:])]
-        seeds = [window_hashes(w, min(SEED_WORDS, len(w))) if len(w) else w for w in own]
-        seed = np.concatenate([*seeds, np.zeros(0, np.uint64)])
-        item = np.repeat(np.arange(len(own)), [len(s) for s in seeds])
-        position = np.concatenate([*[np.arange(len(s)) for s in seeds], np.zeros(0, np.int64)]).astype(int)
+        parts = [(i, seeds(w, places)) for i, w in enumerate(own) if len(w)
+                 for places in (ITEM_SEEDS if len(w) >= SEED_WORDS else [tuple(range(len(w)))])]
+        seed = np.concatenate([*[s for _, s in parts], np.zeros(0, np.uint64)])
+        item = np.repeat(np.array([i for i, _ in parts], int), [len(s) for _, s in parts])
+        position = np.concatenate([*[np.arange(len(s)) for _, s in parts], np.zeros(0, np.int64)]).astype(int)
         order = np.argsort(seed, kind="stable")
-        return cls(ids, own, seed[order], item[order], position[order])
+        vocabulary, number = np.unique(words, return_inverse=True)
+        return cls(ids, vocabulary, [number[a:b] for a, b in zip(first, first[1:])],
+                   seed[order], item[order], position[order])
 
-    def sizes(self) -> list[int]:
-        return sorted({min(SEED_WORDS, len(w)) for w in self.words if len(w)})
+    def places(self) -> list[tuple[int, ...]]:
+        """Where the words of a seed may stand in a text."""
+        short = {len(w) for w in self.words if 0 < len(w) < SEED_WORDS}
+        return [*TEXT_SEEDS, *[tuple(range(size)) for size in sorted(short)]]
 
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in ``words`` where a seed stands, and the seed's number in the sorted list."""
         found = []
         few = np.zeros(1 << 20, bool)
         few[(self.seed & np.uint64(len(few) - 1)).astype(np.int64)] = True
-        for size in self.sizes():
-            window = window_hashes(words, size)
+        for places in self.places():
+            window = seeds(words, places)
             at = np.flatnonzero(few[(window & np.uint64(len(few) - 1)).astype(np.int64)])
             number = np.minimum(np.searchsorted(self.seed, window[at]), len(self.seed) - 1)
             same = self.seed[number] == window[at]
             found.append((at[same], number[same]))
         return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int))
 
-    def rare(self, frequency: np.ndarray) -> Items:
-        """Only the rarest SEED_SHARE of each item's seeds."""
-        order = np.lexsort((self.seed, frequency, self.item))
-        total = np.bincount(self.item, minlength=len(self.words))
-        rank = np.arange(len(order)) - (np.cumsum(total) - total)[self.item[order]]
-        keep = np.sort(order[rank < np.ceil(SEED_SHARE * total)[self.item[order]]])
-        return Items(self.ids, self.words, self.seed[keep], self.item[keep], self.position[keep])
-
     def matches(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, float, int]]:
         """Text number, item id, score and last word of the best copy of each item in each text."""
         at, number = self.hits(words)
@@ -125,14 +136,21 @@ class Items:
         new = np.ones(len(text), bool)
         new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (shift[1:] - shift[:-1] > size[1:] // 2)
         begin = np.flatnonzero(new)
+        place = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
+        words = np.where(self.vocabulary[place] == words, place, len(self.vocabulary))
+        present = np.zeros(len(self.vocabulary) + 1, bool)
         best: dict[tuple[int, int], tuple[float, int]] = {}
         for a, b in zip(begin, np.append(begin[1:], len(text)) - 1):
-            own, margin = self.words[item[a]], int(size[a]) // 2 + 2
+            # More words than the item has can't be added to a copy that reaches the score.
+            own, margin = self.words[item[a]], int(size[a])
             low = max(first[text[a]], shift[a] - margin)
             high = min(first[text[a] + 1], shift[b] + size[a] + margin)
             passage = words[low:high]
             # No alignment can score more than the item's words that the passage has at all.
-            if np.isin(own, passage).sum() < MIN_SCORE * len(own):
+            present[passage] = True
+            shared = np.count_nonzero(present[own])
+            present[passage] = False
+            if shared < MIN_SCORE * len(own):
                 continue
             score, end = align(own, passage)
             key = (int(text[a]), int(item[a]))
@@ -157,18 +175,8 @@ def benchmark_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
             continue
         every = spark.sparkContext.broadcast(block)
 
-        def frequency(batch: pa.RecordBatch, every=every) -> pa.RecordBatch:
-            seed, count = np.unique(every.value.hits(plain_words(batch.column("text"))[0])[1], return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(seed, pa.int32()), pa.array(count, pa.int64())], ["seed", "n"])
-
-        counts = map_texts(texts, ["text"], "seed int, n long", frequency).groupBy("seed").agg(F.sum("n")).toPandas()
-        times = np.zeros(len(block.seed))
-        times[counts["seed"].to_numpy(int)] = counts.iloc[:, 1]
-        times = times[np.searchsorted(block.seed, block.seed)]
-        rare = spark.sparkContext.broadcast(block.rare(times))
-
-        def search(batch: pa.RecordBatch, rare=rare) -> pa.RecordBatch:
-            rows = list(rare.value.matches(*plain_words(batch.column("text"))))
+        def search(batch: pa.RecordBatch, every=every) -> pa.RecordBatch:
+            rows = list(every.value.matches(*plain_words(batch.column("text"))))
             text, item, score, end = zip(*rows) if rows else ((), (), (), ())
             return pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(text, pa.int64())), pa.array(item, pa.int64()),

@@ -219,6 +219,39 @@ def test_benchmark_copies(spark, docs, empty):
     assert decontamination.benchmark_copies(docs, empty.selectExpr("doc_id item_id", "text")).count() == 0
 
 
+def test_edited_benchmark_copies_equal_full_alignment(spark):
+    """Copies with words replaced, left out or added, each many times, against aligning every text with every item."""
+    rng = random.Random(4)
+    vocabulary = [f"w{i}" for i in range(300)]
+    items = [rng.choices(vocabulary, k=rng.randint(8, 50)) for _ in range(12)]
+    texts = []
+    for i in range(600):
+        item, kind, rate = items[i % 12], i // 12 % 5, rng.uniform(0.1, 0.5)
+        if kind == 0:
+            copy = ["new" if k % 4 == i % 4 else w for k, w in enumerate(item)]
+        elif kind == 1:
+            copy = ["new" if k % 3 == 2 else w for k, w in enumerate(item)]
+        elif kind == 2:
+            copy = [x for k, w in enumerate(item) for x in ([w, "new"] if k % (1 + i % 2) == 0 else [w])]
+        elif kind == 3:
+            middle = rng.randrange(len(item))
+            copy = item[:middle] + ["new"] * rng.randrange(len(item)) + item[middle:]
+        else:
+            copy = [x for w in item for x in rng.choice([[], ["new"], [w, "new"]] if rng.random() < rate else [[w]])]
+        texts.append(" ".join(rng.choices(vocabulary, k=20) + copy + rng.choices(vocabulary, k=20)))
+    want = {}
+    words = [np.array(t.split()) for t in texts]
+    for n, item in enumerate(items):
+        for i, text in enumerate(words):
+            score, _ = decontamination.align(np.array(item), text)
+            if score >= decontamination.MIN_SCORE * len(item):
+                want[i, n] = round(score / len(item), 6)
+    found = decontamination.benchmark_copies(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame([(n, " ".join(x)) for n, x in enumerate(items)], "item_id long, text string")).collect()
+    assert len(want) > 400 and {(r.doc_id, r.item_id): round(r.score, 6) for r in found} == want
+
+
 def test_url_rules_and_terms(spark):
     cases = {None: ("", "", None, "allow"), "no scheme": ("", "", None, "allow"), "http://": ("", "", None, "allow"),
              "http://A.Example.NET/en/x?q": ("a.example.net", "/en/x", "example.net/en/", "allow"),
