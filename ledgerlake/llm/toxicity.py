@@ -6,7 +6,8 @@ classes share, so an expression that is rare in both says little, while a
 spelling that only toxic texts use says much, in word forms never seen before
 as well. A word's evidence is the difference of its log-likelihoods; a text is
 judged by its evidence per word and by its strongest words, through a logistic
-curve fitted on labelled documents that the counts didn't use.
+curve. The counts come from every labelled document outside the held-out fifth.
+The curve is fitted on a bounded sample of them, with counts of the others only.
 
 Null and empty texts have no evidence and get the curve's score for that.
 Without labels of both kinds every score is 0.
@@ -21,13 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.learning import held_out, sample
+from ledgerlake.llm.learning import held_out
 from ledgerlake.llm.steps import map_texts, stored
 from ledgerlake.llm.words import Words, byte_grams, distinct_words, slices, sums
 
 ORDER = 5
 DISCOUNT = 0.95
-#: Labelled documents that each class's counts, and the curve, come from at most.
+#: Labelled documents that the curve is fitted on at most.
 SAMPLE_ROWS = 3000
 #: Evidence of one word from which it counts as a strong one.
 STRONG = 2.0
@@ -120,9 +121,9 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def _count_grams(batch: pa.RecordBatch) -> pa.RecordBatch | None:
     parts = []
-    toxic = batch.column("label").to_numpy()
-    for label in (0, 1):
-        words = Words(batch.column("text").filter(pa.array(toxic == label)))
+    part = batch.column("part").to_numpy()
+    for label in range(4):
+        words = Words(batch.column("text").filter(pa.array(part == label)))
         if len(words):
             number, data, offsets = distinct_words(words, lower=True)
             code, edges = byte_grams(data, offsets, ORDER)
@@ -133,38 +134,49 @@ def _count_grams(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         return None
     label, gram, count = (np.concatenate(x) for x in zip(*parts))
     return pa.RecordBatch.from_arrays([pa.array(label, pa.int32()), pa.array(gram), pa.array(count, pa.float64())],
-                                      ["label", "gram", "n"])
+                                      ["part", "gram", "n"])
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> SpellingModel | None:
     """Fit on ``labels`` (doc_id, toxic 0 or 1) outside the held-out fifth; None if a class is missing.
 
-    Only counts of five-byte spellings and three numbers per calibration
-    document reach the driver, both bounded by the sample.
+    ``rows`` bounds the sample for the curve. Only counts of the different
+    five-byte spellings and three numbers per document of that sample reach
+    the driver.
     """
-    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    chosen = stored(sample(docs, known, rows), "labelled")
-    counted = (map_texts(chosen.where(~F.col("tune")), ["label", "text"], "label int, gram long, n double",
-                         _count_grams)
-               .groupBy("gram").agg(F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("ordinary"),
-                                    F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"))
-               .toPandas().sort_values("gram"))
-    counts = counted[["ordinary", "toxic"]].to_numpy().T
-    if not len(counted) or not counts.sum(axis=1).all():
+    known = (labels.where(F.col("toxic").isin(0, 1) & ~held_out())
+             .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label")))
+    order = F.xxhash64("doc_id")
+    tune = stored(known.where(F.pmod(order, F.lit(4)) == 0).orderBy(order).limit(rows), "calibration")
+    # Part 0 and 1: ordinary and toxic documents; 2 and 3: those of them that the curve is fitted on.
+    parts = (known.join(F.broadcast(tune.select("doc_id", F.lit(2).alias("tune"))), "doc_id", "left")
+             .select("doc_id", (F.col("label") + F.coalesce("tune", F.lit(0))).alias("part")))
+    texts = docs.select("doc_id", "text")
+    # Labels grow with the documents, so no worker is to hold them all.
+    labelled = texts.join(parts.hint("merge"), "doc_id")
+    counted = (map_texts(labelled, ["part", "text"], "part int, gram long, n double", _count_grams)
+               .groupBy("gram").agg(*[F.sum(F.when(F.col("part") == part, F.col("n")).otherwise(0)).alias(f"part {part}")
+                                      for part in range(4)])
+               .toArrow().sort_by("gram"))
+    grams = counted["gram"].to_numpy().astype(np.uint64)
+    others, tuned = (np.stack([counted[f"part {part}"].to_numpy() for part in pair]) for pair in ((0, 1), (2, 3)))
+    if not (others + tuned).sum(axis=1).all():
         return None
-    model = _model(counted["gram"].to_numpy().astype(np.uint64), counts)
+    full = _model(grams, others + tuned)
+    full.weights = np.array([-2 * STRONG, 0.0, 1.0, 0.0])
+    if not others.sum(axis=1).all() or not tuned.sum(axis=1).all():
+        return full
+    seen = others.any(axis=0)
+    model = _model(grams[seen], others[:, seen])
 
     def features(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = model.texts(batch.column("text"))
         return pa.RecordBatch.from_arrays([batch.column("label"), *[pa.array(x) for x in found.T]], ["label", "a", "b", "c"])
 
-    tune = map_texts(chosen.where("tune"), ["label", "text"], "label int, a double, b double, c double",
-                     features).toPandas()
-    if tune["label"].nunique() < 2:
-        model.weights = np.array([-2 * STRONG, 0.0, 1.0, 0.0])
-    else:
-        model.weights = _logistic(tune[["a", "b", "c"]].to_numpy(), tune["label"].to_numpy())
-    return model
+    found = map_texts(texts.join(F.broadcast(tune), "doc_id"), ["label", "text"],
+                      "label int, a double, b double, c double", features).toPandas()
+    full.weights = _logistic(found[["a", "b", "c"]].to_numpy(), found["label"].to_numpy())
+    return full
 
 
 def score(docs: DataFrame, model: SpellingModel | None) -> DataFrame:

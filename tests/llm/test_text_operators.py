@@ -283,6 +283,17 @@ def test_learned_models_on_held_out_rows(spark, empty):
     assert toxicity.train(empty, docs.select("doc_id", "toxic").limit(0)) is None
 
 
+def test_toxicity_counts_all_labelled_rows(spark):
+    """Every toxic text has a made-up insult of its own; the bound on the curve's sample leaves none out."""
+    rows = [(i, f"plain words and {'zq' + chr(97 + i // 26) + chr(97 + i % 26) + 'x' if i % 2 else 'more'}", i % 2)
+            for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), rows=20)
+    learnt = [t.split()[-1] for i, t, toxic in rows if toxic and zlib.crc32(str(i).encode()) % 5]
+    seen = {int(gram).to_bytes(8, "little")[:5][::-1].decode() for gram in model.grams}
+    assert len(learnt) > 150 and set(learnt) <= seen
+
+
 def test_digest_of_ids(spark):
     ids = spark.createDataFrame([([1, 22, 333],), ([],)], "ids array<int>")
     assert [r[0] for r in ids.select(byte_bpe.ids_text()).collect()] == ["1,22,333", ""]
