@@ -1,7 +1,7 @@
 """URL verdicts by a weighted vocabulary, under explicit host and path rules.
 
-An Aho-Corasick automaton finds the vocabulary's terms in host and path; a
-term counts where no letter or digit touches it. Each distinct term adds its
+An Aho-Corasick automaton finds the vocabulary's terms in all that follows
+``://``, query and fragment too; a term counts where no letter or digit touches it. Each distinct term adds its
 weight once: one strict term reaches the limit alone, soft terms together.
 A rule (verdict, host, path) fits its host, all subdomains and all paths that
 begin with its path; the longest fitting rule overrides the vocabulary.
@@ -44,6 +44,11 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)\A.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def after_scheme(url: Column) -> Column:
+    """All that follows the first ``://``."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)\A.*?://(.*)", 1), F.lit(""))
+
+
 def term_weight(text: Column, vocabulary: Mapping[str, int]) -> Column:
     """Summed weight of the distinct vocabulary terms (lower case) that stand free in ``text``."""
     built: list[ahocorasick.Automaton] = []
@@ -79,7 +84,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
         rule = F.when(fits, F.lit(of_host + of_path)).otherwise(rule)
         verdict = F.when(fits, F.lit(decision)).otherwise(verdict)
     return (pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
-            .withColumn("term_weight", term_weight(F.lower(F.concat("host", "path")), vocabulary))
+            .withColumn("term_weight", term_weight(F.lower(after_scheme(F.col("url"))), vocabulary))
             .withColumn("rule", rule)
             .withColumn("verdict", F.coalesce(verdict, F.when(F.col("term_weight") >= limit, "block")
                                               .otherwise("allow"))))

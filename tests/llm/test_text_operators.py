@@ -257,6 +257,8 @@ def test_url_rules_and_terms(spark):
              "http://A.Example.NET/en/x?q": ("a.example.net", "/en/x", "example.net/en/", "allow"),
              "http://example.net": ("example.net", "", None, "allow"), "x://b.net/": ("b.net", "/", "net/", "block"),
              "http://porn.fr/": ("porn.fr", "/", None, "block"), "http://sporn.fr/": ("sporn.fr", "/", None, "allow"),
+             "http://a.fr/search?q=porn": ("a.fr", "/search", None, "block"),
+             "http://a.fr?free#bets": ("a.fr", "", None, "block"), "http://a.fr/?q=sporn": ("a.fr", "/", None, "allow"),
              "http://free.fr/": ("free.fr", "/", None, "allow"), "http://free.fr/free-bets": ("free.fr", "/free-bets", None, "block")}
     rows = url_filter.judge_urls(spark.createDataFrame([(u,) for u in cases], "url string")).collect()
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in rows} == cases
