@@ -21,8 +21,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -54,17 +55,25 @@ class PieceCodec:
                  else bytes([int(name[3:5], 16)]) if self.library.is_byte(i)
                  else name.replace(BLANK, " ").encode()
                  for i, name in ((i, self.library.id_to_piece(i)) for i in range(many))]
-        self.names = names
         self.lengths = np.array([len(name) for name in names])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(names), np.uint8)
         self.divisible = not any(b" " in name.lstrip(b" ") for name in names)
         self.parts: dict[bytes, bytes] = {b" ": np.array([self.library.piece_to_id(BLANK)], np.uint32).tobytes()}
 
     def _learn(self, parts: list[bytes]) -> None:
         """Remember the ids of new parts; none where the tokens' bytes differ from the part's."""
         # The library puts the first blank there itself.
-        for part, ids in zip(parts, self.library.encode([part[1:].decode() for part in parts], num_threads=1)):
-            same = b"".join([self.names[i] for i in ids]) == part
-            self.parts[part] = np.array(ids if same else [], np.uint32).tobytes()
+        found = self.library.encode([part[1:].decode() for part in parts], num_threads=1)
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum()))
+        ends = np.cumsum(size)
+        length = self.lengths[ids]
+        raw, names = ids.tobytes(), self.bytes[ranges(self.starts[ids], length)].tobytes()
+        read = np.concatenate([[0], np.cumsum(length)])
+        for part, a, b, first, last in zip(parts, (ends - size).tolist(), ends.tolist(),
+                                           read[ends - size].tolist(), read[ends].tolist()):
+            self.parts[part] = raw[4 * a: 4 * b] if names[first:last] == part else b""
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and the edges of each text's ids."""
@@ -117,6 +126,14 @@ def overlap_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray,
     return group[:many], group[many:], int(last.sum())
 
 
+@cache
+def _shown(many: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every id below ``many`` in decimal, before a comma, a bar and a semicolon: bytes, starts and lengths."""
+    names = [b"%d%c" % (i, mark) for i in range(many) for mark in b",|;"]
+    lengths = np.array([len(name) for name in names])
+    return np.frombuffer(b"".join(names), np.uint8), np.cumsum(lengths) - lengths, lengths
+
+
 class Aligned:
     """A batch of texts, encoded by both tokenizers, with the groups that the tokens form."""
 
@@ -150,11 +167,11 @@ class Aligned:
         order[np.arange(len(b)) + before[0][self.groups[1] + 1]] = b
         mark[before[0][1:] + before[1][:-1] - 1] = 1
         mark[before[0][1:] + before[1][1:] - 1] = 2
-        names, number = np.unique(3 * order + mark, return_inverse=True)
-        shown = [b"%d%c" % (x // 3, b",|;"[x % 3]) for x in names.tolist()]
-        size = np.array([len(x) for x in shown], np.int64)
-        flat = np.frombuffer(b"".join(shown), np.uint8)[ranges((np.cumsum(size) - size)[number], size[number])].tobytes()
-        ends = np.concatenate([[0], np.cumsum(size[number])])[self.edges[0] + self.edges[1]].tolist()
+        digits, starts, lengths = _shown(1 << int(max(a.max(initial=1), b.max(initial=1))).bit_length())
+        number = 3 * order + mark
+        size = lengths[number]
+        flat = digits[ranges(starts[number], size)].tobytes()
+        ends = np.concatenate([[0], np.cumsum(size)])[self.edges[0] + self.edges[1]].tolist()
         return [flat[start: max(start, end - 1)] for start, end in zip(ends, ends[1:])]
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
