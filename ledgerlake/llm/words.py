@@ -23,10 +23,10 @@ WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-_rng = np.random.default_rng(20240229)
-_BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+#: Keeps the first n of eight bytes read as a little-endian number.
+_FIRST = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,16 +70,6 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
 
 
-_powers = np.ones(1, np.uint64)
-
-
-def _power(n: int) -> np.ndarray:
-    global _powers
-    if len(_powers) < n:
-        _powers = np.concatenate([[np.uint64(1)], np.cumprod(np.full(max(n, 1024), _BASE))]).astype(np.uint64)
-    return _powers
-
-
 class Words:
     """Words of a batch of texts: ``start`` and ``stop`` byte positions, and ``first``,
     where the words of text i are numbers first[i] to first[i + 1] - 1."""
@@ -118,16 +108,19 @@ class Words:
 
 
 def hash_spans(data: np.ndarray, start: np.ndarray, stop: np.ndarray, lower: bool = False) -> np.ndarray:
-    """A 64-bit hash of the bytes start[i] to stop[i] - 1 for each i; spans must not be empty."""
-    table = _BYTE
-    if lower:
-        table = _BYTE.copy()
-        table[65:91] = table[97:123]
+    """A 64-bit hash of the bytes start[i] to stop[i] - 1 for each i; spans must not be empty.
+
+    Every eight bytes are mixed with their place in the span before they are
+    added up, so that no pattern of repeated bytes cancels out.
+    """
     length = stop - start
-    first = np.cumsum(length) - length
-    at = np.arange(int(length.sum())) - np.repeat(first, length)
-    value = table[data[at + np.repeat(start, length)]] * _power(int(length.max()))[at]
-    return mix(np.add.reduceat(value, first) + length.astype(np.uint64))
+    blocks = (length + 7) >> 3
+    number = ranges(np.zeros(len(blocks), np.int64), blocks)
+    padded = np.concatenate([LOWER[data] if lower else data, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    value = eight[np.repeat(start, blocks) + 8 * number] & _FIRST[np.minimum(np.repeat(length, blocks) - 8 * number, 8)]
+    value = mix(value ^ mix((number + 1).astype(np.uint64) * _BASE))
+    return mix(np.add.reduceat(value, np.cumsum(blocks) - blocks) + length.astype(np.uint64))
 
 
 def window_hashes(words: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
@@ -139,7 +132,7 @@ def window_hashes(words: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
     out = np.full(n, np.uint64(seed * 2 + 1), np.uint64)
     factor = _BASE + np.uint64(4 * seed)
     for k in range(size):
-        out = out * factor + words[k: k + n]
+        out = (out ^ (out >> np.uint64(32))) * factor + words[k: k + n]
     return mix(out)
 
 
