@@ -7,8 +7,11 @@ score is divided by the item's length. Every such triple counts, however often
 documents have it, because an edited copy may have kept no other.
 
 The items are searched in blocks of bounded size, each against all documents.
-Letter case (A-Z) and punctuation at word borders don't count. Items without a
-word match nothing, and so do null and empty texts.
+Letter case (A-Z) and punctuation at word borders don't count. Items of fewer
+than three words match nothing, since ordinary text has them too, and neither do
+null and empty texts. An item without an id is searched like any other, and its
+copies have a null item_id. Repeated items and documents each give rows of
+their own; other columns of both tables don't matter.
 """
 
 from __future__ import annotations
@@ -80,7 +83,7 @@ class Items:
     """A block of items: their words, as numbers in the sorted vocabulary of word hashes, and,
     sorted by hash, the seeds with item and position."""
 
-    ids: np.ndarray
+    ids: pa.Array
     vocabulary: np.ndarray
     words: list[np.ndarray]
     seed: np.ndarray
@@ -88,11 +91,10 @@ class Items:
     position: np.ndarray
 
     @classmethod
-    def of(cls, ids: np.ndarray, column: pa.Array) -> Items:
+    def of(cls, ids: pa.Array, column: pa.Array) -> Items:
         words, first = plain_words(column)
         own = [words[a:b] for a, b in zip(first, first[1:])]
-        parts = [(i, seeds(w, places)) for i, w in enumerate(own) if len(w)
-                 for places in (ITEM_SEEDS if len(w) >= SEED_WORDS else [tuple(range(len(w)))])]
+        parts = [(i, seeds(w, places)) for i, w in enumerate(own) if len(w) >= SEED_WORDS for places in ITEM_SEEDS]
         seed = np.concatenate([*[s for _, s in parts], np.zeros(0, np.uint64)])
         item = np.repeat(np.array([i for i, _ in parts], int), [len(s) for _, s in parts])
         position = np.concatenate([*[np.arange(len(s)) for _, s in parts], np.zeros(0, np.int64)]).astype(int)
@@ -101,26 +103,21 @@ class Items:
         return cls(ids, vocabulary, [number[a:b] for a, b in zip(first, first[1:])],
                    seed[order], item[order], position[order])
 
-    def places(self) -> list[tuple[int, ...]]:
-        """Where the words of a seed may stand in a text."""
-        short = {len(w) for w in self.words if 0 < len(w) < SEED_WORDS}
-        return [*TEXT_SEEDS, *[tuple(range(size)) for size in sorted(short)]]
-
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in ``words`` where a seed stands, and the seed's number in the sorted list."""
         found = []
         few = np.zeros(1 << 20, bool)
         few[(self.seed & np.uint64(len(few) - 1)).astype(np.int64)] = True
-        for places in self.places():
+        for places in TEXT_SEEDS:
             window = seeds(words, places)
             at = np.flatnonzero(few[(window & np.uint64(len(few) - 1)).astype(np.int64)])
             number = np.minimum(np.searchsorted(self.seed, window[at]), len(self.seed) - 1)
             same = self.seed[number] == window[at]
             found.append((at[same], number[same]))
-        return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int))
+        return tuple(np.concatenate(x) for x in zip(*found))
 
     def matches(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, float, int]]:
-        """Text number, item id, score and last word of the best copy of each item in each text."""
+        """Text number, item number, score and last word of the best copy of each item in each text."""
         at, number = self.hits(words)
         if not len(at):
             return
@@ -157,7 +154,7 @@ class Items:
             if score >= MIN_SCORE * len(own) and score / len(own) > best.get(key, (0.0, 0))[0]:
                 best[key] = (score / len(own), int(low + end - first[text[a]]))
         for (t, i), (score, end) in best.items():
-            yield t, int(self.ids[i]), score, end
+            yield t, i, score, end
 
 
 def benchmark_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -169,8 +166,8 @@ def benchmark_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
     blocks = int(size // BLOCK_CHARACTERS) + 1
     found = None
     for number in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == number).toPandas()
-        block = Items.of(rows["item_id"].to_numpy(), pa.array(rows["text"], pa.string()))
+        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == number).toArrow()
+        block = Items.of(*[rows[name].combine_chunks() for name in ("item_id", "text")])
         if not len(block.seed):
             continue
         every = spark.sparkContext.broadcast(block)
@@ -179,7 +176,7 @@ def benchmark_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
             rows = list(every.value.matches(*plain_words(batch.column("text"))))
             text, item, score, end = zip(*rows) if rows else ((), (), (), ())
             return pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(text, pa.int64())), pa.array(item, pa.int64()),
+                [batch.column("doc_id").take(pa.array(text, pa.int64())), every.value.ids.take(pa.array(item, pa.int64())),
                  pa.array(score, pa.float64()), pa.array(end, pa.int32())], ["doc_id", "item_id", "score", "end_word"])
 
         part = map_texts(texts, ["doc_id", "text"], "doc_id long, item_id long, score double, end_word int", search)
