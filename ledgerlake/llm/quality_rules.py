@@ -1,16 +1,19 @@
 """Quality rules whose cutoffs are proven, on labelled documents, to reject few good ones.
 
-Every text gets plain measures (symbols, repeated lines and passages, word
-length). A cutoff of a measure is used in a stratum (a language, say) only if
-the labelled good documents prove its false-rejection rate: the exact binomial
-probability of seeing so few rejections, were the true rate above the limit,
-has to stay under the error budget divided by the number of cutoffs tried in
-all strata (Bonferroni). The limit is shared out over the measures, so a
-stratum loses at most ``max_loss`` of its good documents with confidence
-``1 - error``. Where the labels prove nothing, nothing is rejected.
+Every text gets plain measures (symbols, word length, repeated passages and
+lines). Rules are added one by one in a fixed order, each measure from its
+loosest cutoff to its strictest. After each, all rules so far are tested
+together in every stratum (a language, say): the exact binomial probability that
+so few labelled good documents are rejected, were the true rate above the limit,
+has to stay under the error budget. The first test that fails ends the stratum's
+rules, so the order needs no further correction; the budget is divided by the
+number of strata (Bonferroni). In all strata at once, at most ``max_loss`` of
+the good documents are then lost with confidence ``1 - error``. Where the labels
+prove nothing, nothing is rejected.
 
 Null and empty texts have no words and fail the base rules. A null stratum is
-a stratum of its own. Empty tables give empty results.
+a stratum of its own. Rows with the same doc_id are measured one by one, and
+other columns don't matter. Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -30,13 +33,14 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-#: Cutoffs tried for each measure; a document above the chosen one is rejected.
+#: Rules in the order in which they are tested; a document above a cutoff is rejected.
 CUTOFFS = {
-    "symbol_share": [0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.5],
-    "dup_line_share": [0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.8],
-    "repeat_word_share": [0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.45],
-    "mean_word_length": [7.0, 8.0, 9.0, 10.0, 12.0, 15.0, 20.0, 30.0],
+    "symbol_share": [0.5, 0.3, 0.2, 0.15, 0.1, 0.05, 0.02, 0.01],
+    "mean_word_length": [30.0, 20.0, 15.0, 12.0, 10.0, 9.0, 8.0, 7.0],
+    "repeat_word_share": [0.45, 0.4, 0.3, 0.2, 0.15, 0.1, 0.05, 0.02],
+    "dup_line_share": [0.8, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1, 0.05],
 }
+RULES = [(name, cut) for name, cuts in CUTOFFS.items() for cut in cuts]
 MAX_LOSS = 0.02
 ERROR = 0.05
 
@@ -129,31 +133,35 @@ def binomial_at_most(k: int, n: int, p: float) -> float:
     return 1.0 - front * total if flip else front * total
 
 
-def proven_cutoffs(measures: DataFrame, labels: DataFrame, max_loss: float = MAX_LOSS,
-                   error: float = ERROR) -> DataFrame:
-    """One row per stratum: its number of labelled good documents and the lowest proven
-    cutoff of each measure, null where none is proven.
+def first_rule() -> F.Column:
+    """Number of the first rule, from 0, that rejects a document; as many as there are rules if none does."""
+    found = F.lit(len(RULES))
+    for number, (name, cut) in reversed(list(enumerate(RULES))):
+        found = F.when(F.col(name) > cut, number).otherwise(found)
+    return found
+
+
+def proven_rules(measures: DataFrame, labels: DataFrame, max_loss: float = MAX_LOSS, error: float = ERROR) -> DataFrame:
+    """One row per stratum: its number of labelled good documents and how many rules these prove.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good); nulls and other values don't count.
     """
     good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
-    tried = [(name, cut) for name, cuts in CUTOFFS.items() for cut in cuts]
-    lost = F.array(*[F.count_if(F.col(name) > cut) for name, cut in tried])
+    lost = F.array(*[F.count_if(F.col("first_rule") <= number) for number in range(len(RULES))])
     counts = stored(measures.where(~F.col("base_failed")).join(good, "doc_id")
                     .groupBy("stratum").agg(F.count(F.lit(1)).alias("n_good"), lost.alias("lost")), "losses")
-    per_test = error / (len(tried) * max(1, counts.count()))
-    limit = max_loss / len(CUTOFFS)
+    per_stratum = error / max(1, counts.count())
+
+    @F.pandas_udf("int")
+    def proven(n_good: pd.Series, lost: pd.Series) -> pd.Series:
+        def rules(n: int, losses: np.ndarray) -> int:
+            unproven = (number for number, k in enumerate(losses)
+                        if binomial_at_most(int(k), int(n), max_loss) > per_stratum)
+            return next(unproven, len(RULES))
 
-    @F.pandas_udf("array<boolean>")
-    def proven(n: pd.Series, k: pd.Series) -> pd.Series:
-        return pd.Series([[binomial_at_most(int(x), int(m), limit) <= per_test for x in row]
-                          for m, row in zip(n, k)])
+        return pd.Series([rules(n, losses) for n, losses in zip(n_good, lost)])
 
-    safe = counts.withColumn("safe", proven("n_good", "lost"))
-    lowest = [F.array_min(F.array(*[F.when(F.col("safe")[i], F.lit(cut))
-                                    for i, (other, cut) in enumerate(tried) if other == name])).alias(f"max_{name}")
-              for name in CUTOFFS]
-    return safe.select("stratum", "n_good", *lowest)
+    return counts.select("stratum", "n_good", proven("n_good", "lost").alias("n_rules"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_loss: float = MAX_LOSS,
@@ -165,13 +173,10 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_loss: f
         "repeat_word_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
         "mean_word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
     }
-    measures = stored(text_measures(docs, stratum), "measures").withColumns(share)
-    cutoffs = proven_cutoffs(measures, labels, max_loss, error).withColumnRenamed("stratum", "of")
-    over = F.lit(False)
-    for name in CUTOFFS:
-        over = over | F.coalesce(F.col(name) > F.col(f"max_{name}"), F.lit(False))
-    return (measures.join(cutoffs, F.col("stratum").eqNullSafe(F.col("of")), "left")
-            .withColumn("kept", ~F.col("base_failed") & ~over).drop("of"))
+    measures = stored(text_measures(docs, stratum), "measures").withColumns(share).withColumn("first_rule", first_rule())
+    proven = proven_rules(measures, labels, max_loss, error).withColumnRenamed("stratum", "of")
+    return (measures.join(proven, F.col("stratum").eqNullSafe(F.col("of")), "left")
+            .withColumn("kept", ~F.col("base_failed") & (F.col("first_rule") >= F.coalesce("n_rules", F.lit(0)))).drop("of"))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
