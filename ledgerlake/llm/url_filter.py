@@ -1,31 +1,44 @@
 """URL verdicts by a weighted vocabulary, under explicit host and path rules.
 
 An Aho-Corasick automaton finds the vocabulary's terms in all that follows
-``://``, query and fragment too; a term counts where no letter or digit touches it. Each distinct term adds its
-weight once: one strict term reaches the limit alone, soft terms together.
+``://``, query and fragment too, with percent signs decoded; a term counts where
+no letter or digit touches it. Each distinct term adds its weight once: one
+strict term reaches the limit alone, soft terms together. The vocabulary is the
+file ``url_terms.txt`` beside this module, or any other mapping.
+
 A rule (verdict, host, path) fits its host, all subdomains and all paths that
 begin with its path; the longest fitting rule overrides the vocabulary.
 
 A null url, or one without ``://``, has an empty host and path, meets no rule
-and is allowed.
+and is allowed. Repeated rows are judged one by one. Columns named like those
+that are added are replaced, other columns stay.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Mapping, Sequence
+from pathlib import Path
 
 import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LIMIT = 2
-STRICT = ("casino", "escort", "gambling", "hentai", "malware", "phishing", "pills", "porn", "spam", "viagra",
-          "warez", "xxx")
-SOFT = ("ads", "adult", "bet", "bets", "bonus", "cheap", "click", "dating", "deals", "free", "promo", "sexy",
-        "track", "win", "x")
-VOCABULARY = {**dict.fromkeys(STRICT, LIMIT), **dict.fromkeys(SOFT, 1)}
+#: Summed weight from which a url is blocked; a strict term has it alone.
+LIMIT = 3
+
+
+def read_vocabulary(path: Path) -> dict[str, int]:
+    """Terms with their weights from a file of lines like ``3 casino poker``; # begins a comment."""
+    found = {}
+    for line in path.read_text(encoding="utf-8").splitlines():
+        weight, *terms = line.partition("#")[0].split() or ["0"]
+        found |= dict.fromkeys(terms, int(weight))
+    return found
+
+
+VOCABULARY = read_vocabulary(Path(__file__).with_name("url_terms.txt"))
 
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
          ("allow", "org", "/fr/"))
@@ -45,8 +58,9 @@ def path_of(url: Column) -> Column:
 
 
 def after_scheme(url: Column) -> Column:
-    """All that follows the first ``://``."""
-    return F.coalesce(F.regexp_extract(url, r"(?s)\A.*?://(.*)", 1), F.lit(""))
+    """All that follows the first ``://``, percent signs decoded where they can be."""
+    rest = F.regexp_extract(url, r"(?s)\A.*?://(.*)", 1)
+    return F.coalesce(F.try_url_decode(rest), rest, F.lit(""))
 
 
 def term_weight(text: Column, vocabulary: Mapping[str, int]) -> Column:
