@@ -86,8 +86,8 @@ def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
     return pa.array([cut(text.as_py(), spans.as_py()) for text, spans in zip(texts, removed)], pa.string())
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``, and ``removed_lines``, how many lines that were."""
+def remove_repeated_lines(docs: DataFrame, column: str = "removed_lines") -> DataFrame:
+    """``docs`` with repeated passages cut from ``text``, and in ``column`` how many lines that were."""
     spans = repeated_passages(docs).groupBy(F.col("doc_id").alias("of document")).agg(
         F.collect_set(F.struct("line", "last")).alias(_REMOVED))
     joined = docs.join(spans, docs["doc_id"] == spans["of document"], "left")
@@ -95,7 +95,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         _REMOVED, lambda span: F.sequence(span["line"], span["last"])))))
     return joined.withColumns({
         "text": F.when(F.col(_REMOVED).isNull(), docs["text"]).otherwise(_without(docs["text"], F.col(_REMOVED))),
-        "removed_lines": F.when(F.col(_REMOVED).isNull(), 0).otherwise(count)}).drop(_REMOVED, "of document")
+        column: F.when(F.col(_REMOVED).isNull(), 0).otherwise(count)}).drop(_REMOVED, "of document")
 
 
 def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:

@@ -179,10 +179,10 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Spelli
     return full
 
 
-def score(docs: DataFrame, model: SpellingModel | None) -> DataFrame:
-    """``docs`` with ``toxicity``, from 0 to 1; the other columns stay as they are."""
+def score(docs: DataFrame, model: SpellingModel | None, column: str = "toxicity") -> DataFrame:
+    """``docs`` with the toxicity, from 0 to 1, in ``column``; the other columns stay as they are."""
     if model is None:
-        return docs.withColumn("toxicity", F.lit(0.0))
+        return docs.withColumn(column, F.lit(0.0))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
@@ -191,7 +191,7 @@ def score(docs: DataFrame, model: SpellingModel | None) -> DataFrame:
         parts = [shared.value.scores(part.column("text")) for part in slices(iter([batch]))]
         return pa.array(np.concatenate(parts) if parts else [], pa.float64())
 
-    return docs.withColumn("toxicity", toxicity("text"))
+    return docs.withColumn(column, toxicity("text"))
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:

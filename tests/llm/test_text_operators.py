@@ -79,6 +79,17 @@ def test_binomial_probability(n, k, p):
     assert quality_rules.binomial_at_most(k, n, p) == pytest.approx(want, rel=1e-9)
 
 
+def test_rules_are_proven_for_each_stratum(spark):
+    """Made-up measures: the second rule loses 1 of 100, which 1000 labels prove to be below 2 percent but 200 don't."""
+    rows = [(i, f"s{n}", False, 1 if i % 100 == 7 else len(quality_rules.RULES)) for n in (1000, 200) for i in range(n)]
+    measures = spark.createDataFrame(rows, "doc_id long, stratum string, base_failed boolean, first_rule int")
+    labels = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    want = {n: next((k for k in range(32) if quality_rules.binomial_at_most(0 if k == 0 else n // 100, n, 0.02) > 0.025), 32)
+            for n in (1000, 200)}
+    found = quality_rules.proven_rules(measures, labels).collect()
+    assert {r.n_good: r.n_rules for r in found} == want == {1000: 32, 200: 1}
+
+
 def test_proven_cutoffs_reject_junk_only(spark):
     clean = " ".join(f"w{i}" for i in range(60))
     junk = " ".join(f"w{i}%%%" for i in range(60))
@@ -300,3 +311,26 @@ def test_digest_of_ids(spark):
     ids = spark.createDataFrame([([1, 22, 333],), ([],)], "ids array<int>")
     assert [r[0] for r in ids.select(byte_bpe.ids_text()).collect()] == ["1,22,333", ""]
     assert hashlib.sha256(b"").hexdigest() == ids.select(F.sha2(byte_bpe.ids_text().cast("binary"), 256)).collect()[1][0]
+
+
+def test_different_words_never_count_as_one(spark):
+    """Two long words made up of the same letters in mirrored patterns, which simple hashes confuse."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    other = one.translate(str.maketrans("ab", "ba"))
+    rest = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"{one} {rest}", "en"), (2, f"{other} {rest}", "en"), (3, one, "en"), (4, other, "en"),
+                                  (5, f"{one}\n{other}", "en")], "doc_id long, text string, lang string")
+    measures = by_id(quality_rules.text_measures(docs))
+    assert measures[5].n_dup_lines == 0
+    assert {r.n_removed for r in substring_dedup.remove_repeats(docs).collect()} == {0}
+    groups = by_id(ngram_join.similar_groups(docs, percent=1, size=13))
+    assert all(r.component_id == doc for doc, r in groups.items())
+
+
+def test_benchmark_items_without_an_id_or_of_few_words(spark):
+    """Made-up items: one without an id, and two too short to tell a copy from ordinary text."""
+    item = "the quick grey fox jumps over eleven lazy dogs"
+    docs = spark.createDataFrame([(1, f"so {item} then"), (2, "the end of it")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, item), (2, "the"), (3, "the end"), (4, item)], "item_id long, text string")
+    found = decontamination.benchmark_copies(docs, items).collect()
+    assert sorted(((r.doc_id, r.item_id, r.score) for r in found), key=str) == [(1, 4, 1.0), (1, None, 1.0)]
