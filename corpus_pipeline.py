@@ -4,6 +4,10 @@ Each stage takes (spark, docs, tables), where ``docs`` has the columns of the
 ``documents`` table and ``tables`` is the folder of the other tables, and
 returns what it keeps. ``run`` writes every stage's result to the shared
 checkpoint folder and goes on from there, so a run survives lost executors.
+
+Every stage passes on columns of any name as they are. Documents without text
+are neither toxic nor copies and go through all stages to the end, where they
+have no ids. Tables without rows stay empty.
 """
 
 from __future__ import annotations
@@ -16,16 +20,20 @@ from pyspark.sql import functions as F
 from ledgerlake.llm import byte_bpe, decontamination, line_dedup, ngram_join, toxicity
 from ledgerlake.llm.steps import stored
 
+#: Name of a column that a stage adds for itself.
+_ADDED = "added by the stage"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the toxicity model, trained on ``labels``, doesn't take for toxic."""
     model = toxicity.train(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return toxicity.score(docs, model).where("toxicity < 0.5").drop("toxicity")
+    return toxicity.score(docs, model, _ADDED).where(F.col(_ADDED) < 0.5).drop(_ADDED)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents, without the multi-line passages that occurred before."""
-    return (line_dedup.remove_repeated_lines(docs).drop("removed_lines")
+    """Documents without the multi-line passages that occurred before; those of nothing else go."""
+    cut = line_dedup.remove_repeated_lines(docs, _ADDED)
+    return (cut.where((F.col(_ADDED) == 0) | F.col("text").rlike(r"[^ \t-\r]")).drop(_ADDED)
             .withColumn("n_chars", F.length("text").cast("long")))
 
 
