@@ -78,6 +78,12 @@ def parse_utc_timestamp(c: Column) -> Column:
     return F.timestamp_add("MINUTE", -offset_minutes, local)
 
 
+def utc_wall_clock(instant: Column) -> Column:
+    """The UTC date and time of a timestamp, whatever the session time zone."""
+    seconds = (F.unix_micros(instant).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def timestamp_parsed(c: Column, parsed: Column) -> Column:
     """True when the text is NULL or parsed to a timestamp."""
     return c.isNull() | parsed.isNotNull()

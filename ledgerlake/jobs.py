@@ -2,7 +2,8 @@
 
 Every function takes ``(spark, tables_dir)``, where ``tables_dir`` holds the
 landed Parquet tables ``loan_records``, ``loan_changes`` and
-``payment_events``, and returns a lazy DataFrame (or, for the full refresh,
+``payment_events`` (and, for the payment schedule, ``serviced_loans`` and
+``serviced_payments``), and returns a lazy DataFrame (or, for the full refresh,
 the summary of what it wrote). The jobs compose the library's plans; the
 plans themselves take DataFrames and can be used on any source.
 """
@@ -26,9 +27,11 @@ from ledgerlake.functions.json import (
 from ledgerlake.functions.text import clean_money as clean_money_col
 from ledgerlake.functions.text import normalize_category as normalize_category_col
 from ledgerlake.functions.text import parse_int, parse_number
-from ledgerlake.plans import delinquency, quality, reports, staging, star, warehouse
-from ledgerlake.sources.raw import read_loan_records, read_payment_events
-from ledgerlake.sources.store import shared_work_dir
+from ledgerlake.plans import (delinquency, history, instalments, orphans, profile, quality, reports, staging, star,
+                              warehouse)
+from ledgerlake.sources.raw import (read_loan_changes, read_loan_records, read_payment_events, read_serviced_loans,
+                                    read_serviced_payments)
+from ledgerlake.sources.store import TableStore, new_run_id, shared_work_dir
 
 
 # ------------------------------------------------------------------ shared inputs
@@ -357,7 +360,6 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, root: str | None = N
 def loan_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loan dimension after applying every landed loan change row to it."""
     from ledgerlake.plans.upsert import loan_upsert as apply_changes
-    from ledgerlake.sources.raw import read_loan_changes
 
     merged, _ = apply_changes(_dim_loans(spark, tables_dir), read_loan_changes(spark, tables_dir))
     return merged
@@ -366,12 +368,84 @@ def loan_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def loan_change_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest loan changes that do not parse, with their reason."""
     from ledgerlake.plans.upsert import loan_upsert as apply_changes
-    from ledgerlake.sources.raw import read_loan_changes
 
     _, bad = apply_changes(_dim_loans(spark, tables_dir), read_loan_changes(spark, tables_dir))
     return bad
 
 
+def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.loan_history(_dim_loans(spark, tables_dir), read_loan_changes(spark, tables_dir))
+
+
+def loan_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every version of each loan, stored under ``root`` with the changes that could not be read.
+
+    Both tables are published together; the default root is the ``loan_history``
+    folder in the shared work dir.
+    """
+    store = TableStore(spark, root or f"{shared_work_dir(spark)}/loan_history")
+    run = new_run_id()
+    store.write(_history(spark, tables_dir), run, "loan_history")
+    store.write(history.unreadable_changes(read_loan_changes(spark, tables_dir)), run, "loan_change_rejects")
+    store.commit(run)
+    return store.read(run, "loan_history")
+
+
+def payment_loan_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each payment with its loan's customer, product and status at the time of payment."""
+    return history.payment_loan_state(_stg_payments(spark, tables_dir), _history(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- payment schedule
+
+def _serviced(spark: SparkSession, tables_dir: str, as_of: _dt.date | str | None) -> tuple[DataFrame, DataFrame, _dt.date | str]:
+    """Staged loans and payments of the serviced portfolio, and the day to measure at."""
+    loans = read_serviced_loans(spark, tables_dir)
+    payments = read_serviced_payments(spark, tables_dir)
+    if as_of is None:
+        as_of = payments.agg(F.max(landing_date(F.col("source_file"))).alias("d")).first()["d"]
+    # Without any landed file nothing is due yet.
+    return staging.stg_loans(loans), staging.stg_payments(payments), as_of or _dt.date.min
+
+
+def _stored(df: DataFrame, name: str, root: str | None) -> DataFrame:
+    """Publish ``df`` as the current ``name`` table under ``root`` (default: that folder in the shared work dir)."""
+    store = TableStore(df.sparkSession, root or f"{shared_work_dir(df.sparkSession)}/{name}")
+    run = new_run_id()
+    store.write(df, run, name)
+    store.commit(run)
+    return store.read(run, name)
+
+
+def instalment_ledger(spark: SparkSession, tables_dir: str, as_of: _dt.date | str | None = None,
+                      root: str | None = None) -> DataFrame:
+    """Every instalment of the serviced portfolio due by ``as_of`` (default: the newest payment
+    landing day), with the day it was covered; stored under ``root``."""
+    return _stored(instalments.instalment_ledger(*_serviced(spark, tables_dir, as_of)), "instalment_ledger", root)
+
+
+def delinquency_roll_rates(spark: SparkSession, tables_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
+    """Moves of the serviced portfolio's loans between current, late and repaid, month by month."""
+    return instalments.delinquency_roll_rates(*_serviced(spark, tables_dir, as_of))
+
+
+def loan_balances(spark: SparkSession, tables_dir: str, as_of: _dt.date | str | None = None,
+                  root: str | None = None) -> DataFrame:
+    """What each loan of the serviced portfolio owed after each instalment period; stored under ``root``."""
+    return _stored(instalments.loan_balances(*_serviced(spark, tables_dir, as_of)), "loan_balances", root)
+
+
+def source_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values, spread, casing, numbers and most frequent value of every raw column."""
+    return profile.source_profile(_loans(spark, tables_dir), _payments(spark, tables_dir))
+
+
+def orphan_payment_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each payment without a customer has none."""
+    return orphans.orphan_payment_causes(_fct(spark, tables_dir), _loans(spark, tables_dir),
+                                         _dim_loans(spark, tables_dir), read_loan_changes(spark, tables_dir))
+
+
 # ------------------------------------------------------------- terms and contract
 
 def schedule_delinquency(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

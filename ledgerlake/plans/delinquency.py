@@ -63,14 +63,19 @@ def loan_delinquency_flags(payments: DataFrame, dim_loans: DataFrame,
     A loan is measurable when it has at least two payments and at least one
     non-NULL payment time (then its second payment has a previous time).
     """
-    summary = daily_gap_summary(payments.select("loan_id", "timestamp_utc"), "loan_id", "timestamp_utc")
+    return flags_of_gaps(daily_gap_summary(payments.select("loan_id", "timestamp_utc"), "loan_id", "timestamp_utc"),
+                         dim_loans, max_gap_days, loan_columns)
+
+
+def flags_of_gaps(summary: DataFrame, dim_loans: DataFrame, max_gap_days: int = MAX_GAP_DAYS,
+                  loan_columns: Sequence[str] = ("product_type",)) -> DataFrame:
+    """``loan_delinquency_flags`` from each loan's gap summary."""
     measurable = summary.where((F.col("n_events") >= 2) & (F.col("n_timed") >= 1))
     loans = eligible_loans(dim_loans).select("loan_id", *loan_columns)
-    flagged = measurable.join(loans, "loan_id").select(
+    return measurable.join(loans, "loan_id").select(
         "loan_id", *loan_columns,
         F.when(F.coalesce(F.col("max_gap_days"), F.lit(0)) > max_gap_days, 1).otherwise(0)
         .cast("int").alias("is_delinquent_30"))
-    return flagged
 
 
 def rpt_delinquency(payments: DataFrame, dim_loans: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:

@@ -147,8 +147,8 @@ def loan_rejects_from_tagged(tagged: DataFrame) -> DataFrame:
         "loan_id", "source_file", "line_number", "reject_reason")
 
 
-def stg_loans(raw: DataFrame) -> DataFrame:
-    """Typed loans, one per loan_id: the first row in file order, when it parses.
+def first_loans(raw: DataFrame) -> DataFrame:
+    """The first row in file order of each loan_id, typed, with ``reject_reason`` (NULL when it parses).
 
     Rows are parsed on the map side and the first row per loan_id is taken
     with one partially combined aggregate that carries the parsed values and
@@ -159,9 +159,13 @@ def stg_loans(raw: DataFrame) -> DataFrame:
               .withColumn("reject_reason", loan_parse_reason())
               .select(*[c.alias(n) for c, n in zip(staged_loan_select(), STG_LOAN_COLUMNS)],
                       *POSITION, "reject_reason"))
-    first = first_per_key(parsed, "loan_id", [F.col("source_file"), F.col("line_number")],
-                          [*STG_LOAN_COLUMNS[1:], "reject_reason"])
-    return first.where(F.col("reject_reason").isNull()).select(*STG_LOAN_COLUMNS)
+    return first_per_key(parsed, "loan_id", [F.col("source_file"), F.col("line_number")],
+                         [*STG_LOAN_COLUMNS[1:], "reject_reason"])
+
+
+def stg_loans(raw: DataFrame) -> DataFrame:
+    """Typed loans, one per loan_id: the first row in file order, when it parses."""
+    return first_loans(raw).where(F.col("reject_reason").isNull()).select(*STG_LOAN_COLUMNS)
 
 
 def loan_rejects(raw: DataFrame) -> DataFrame:

@@ -63,3 +63,13 @@ def read_loan_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_payment_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_payments(read_table(spark, tables_dir, "payment_events"))
+
+
+def read_serviced_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans of the portfolio whose payments are known in full."""
+    return ingest_loans(read_table(spark, tables_dir, "serviced_loans"))
+
+
+def read_serviced_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every payment of the serviced loans."""
+    return ingest_payments(read_table(spark, tables_dir, "serviced_payments"))
