@@ -29,6 +29,7 @@ from ledgerlake.functions.text import normalize_category as normalize_category_c
 from ledgerlake.functions.text import parse_int, parse_number
 from ledgerlake.plans import (delinquency, history, instalments, orphans, profile, quality, reports, staging, star,
                               warehouse)
+from ledgerlake.plans.quality_history import quality_history as payment_check_history
 from ledgerlake.sources.raw import (read_loan_changes, read_loan_records, read_payment_events, read_serviced_loans,
                                     read_serviced_payments)
 from ledgerlake.sources.store import TableStore, new_run_id, shared_work_dir
@@ -342,6 +343,11 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_report(stg_l, stg_p, star.fct_payments(stg_p, dim_l), dim_l)
 
 
+def quality_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Verdicts of the payment checks after each landing day's files; stored under ``root``."""
+    return _stored(payment_check_history(_payments(spark, tables_dir), _dim_loans(spark, tables_dir)), "quality_history", root)
+
+
 def stage_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.stage_metrics(_loans(spark, tables_dir), _payments(spark, tables_dir))
 

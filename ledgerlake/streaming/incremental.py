@@ -1,84 +1,57 @@
 """Incremental monthly load of the payment fact.
 
-The fact is stored partitioned by UTC payment month (``payment_month`` =
-year*100 + month, NULL for payments without a time). Each run consumes the
-payment files landed since the previous run (a file stream with an
-available-now trigger, so the checkpoint remembers which files were taken),
-updates the kept line of every payment id it touches (the same state as
-``PaymentStream``) and rewrites only the months whose rows changed: the
-months of the new kept lines and the months of the lines they replaced.
-Rewriting uses dynamic partition overwrite; a month left without payments
-receives a single tombstone row, which readers skip, so no earlier output
-ever has to be deleted. A run stopped part way is re-run from the checkpoint
-and rewrites the same months with the same rows.
+The fact is stored by UTC payment month (``payment_month`` = year*100 + month,
+NULL for payments without a time). Each run takes the payment files landed since
+the run before, finds which payments got another kept line, and rewrites just
+the months that these enter or leave: the month's other rows are copied, so no
+other month and no older payment line is read. All rewritten months and the
+state are published together, so a run that stops part way is simply repeated.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import date_key
+from ledgerlake.plans.staging import POSITION
+from ledgerlake.plans.star import fct_payments
 from ledgerlake.schemas import FCT_PAYMENT_COLUMNS
-from ledgerlake.streaming.payments import PaymentStream
+from ledgerlake.sources.buckets import Update, buckets_in
+from ledgerlake.streaming.payments import PAYMENT_DETAILS, PaymentStream, payment_month, staged
 
 
-def payment_month(ts: F.Column) -> F.Column:
-    return (F.year(ts) * 100 + F.month(ts)).cast("int")
+def _month_bucket():
+    return F.coalesce("payment_month", F.lit(0))
 
 
 class IncrementalPaymentFact(PaymentStream):
     """Payment fact maintained month by month as payment files land."""
 
+    TABLES = PaymentStream.TABLES | {
+        "fct_payments": ("payment_id string, loan_id string, customer_id string, payment_date_key int, amount double, "
+                         f"{PAYMENT_DETAILS}, timestamp_utc timestamp_ntz, payment_month int", _month_bucket)}
+
     def __init__(self, spark: SparkSession, root: str, dim_loans: DataFrame):
         super().__init__(spark, root)
-        self.dim_loans = dim_loans.select("loan_id", "customer_id")
-
-    @property
-    def fact_path(self) -> str:
-        return f"{self.root}/fct_payments"
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        super().process_batch(batch, batch_id)
-        log = self._read_log("winners")
-        new = log.where(F.col("batch_id") == batch_id)
-        ids = new.select(F.col("payment_id").alias("new_id"))
-        replaced_months = (log.where(F.col("batch_id") < batch_id)
-                           .join(ids, F.col("payment_id").eqNullSafe(F.col("new_id")), "left_semi")
-                           .select(payment_month(F.col("timestamp_utc")).alias("m")))
-        touched = (new.select(payment_month(F.col("timestamp_utc")).alias("m"))
-                   .unionByName(replaced_months).distinct())
-        months = [r["m"] for r in touched.collect()]
-        if not months:
-            return
-        in_touched = F.col("payment_month").isin([m for m in months if m is not None])
-        if None in months:
-            in_touched = in_touched | F.col("payment_month").isNull()
-
-        staged = self.staged().withColumn("payment_month", payment_month(F.col("timestamp_utc")))
-        rows = (staged.where(in_touched)
-                .withColumn("payment_date_key", date_key(F.col("timestamp_utc")))
-                .join(self.dim_loans, "loan_id", "left")
-                .select(*FCT_PAYMENT_COLUMNS, "payment_month", F.lit(False).alias("_tombstone")))
-        present = rows.select("payment_month").distinct()
-        wanted = self.spark.createDataFrame([(m,) for m in months], "payment_month int")
-        empty = wanted.join(present, wanted["payment_month"].eqNullSafe(present["payment_month"]),
-                            "left_anti")
-        tomb = empty.select(*[F.lit(None).cast(t).alias(c) for c, t in self._fact_types()],
-                            "payment_month", F.lit(True).alias("_tombstone"))
-        (rows.unionByName(tomb).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("payment_month").parquet(self.fact_path))
-
-    def _fact_types(self) -> list[tuple[str, str]]:
-        types = {"payment_date_key": "int", "amount": "double", "timestamp_utc": "timestamp_ntz"}
-        return [(c, types.get(c, "string")) for c in FCT_PAYMENT_COLUMNS]
+        self.dim_loans = dim_loans
+
+    def take(self, update: Update, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        before, after = super().take(update, batch)
+        line = ["payment_id", *POSITION]
+        old = before.select(*[F.col(c).alias(f"old_{c}") for c in line], F.col("timestamp_utc").alias("old_time"))
+        same_id = F.col("payment_id").eqNullSafe(F.col("old_payment_id"))
+        same_line = (F.col("source_file") == F.col("old_source_file")) & (F.col("line_number") == F.col("old_line_number"))
+        changed = update.keep(after.join(old, same_id, "left").where(~F.coalesce(same_line, F.lit(False))), "changed")
+        entered = changed.select(payment_month(F.col("timestamp_utc")).alias("payment_month"))
+        left = changed.where(F.col("old_source_file").isNotNull()).select(payment_month(F.col("old_time")).alias("payment_month"))
+        months = buckets_in(entered.unionByName(left), _month_bucket)
+        rows = (fct_payments(staged(changed), self.dim_loans)
+                .withColumn("payment_month", payment_month(F.col("timestamp_utc"))))
+        gone = changed.select(F.col("payment_id").alias("gone"))
+        kept = update.read("fct_payments", months).join(gone, F.col("payment_id").eqNullSafe(F.col("gone")), "left_anti")
+        update.replace("fct_payments", kept.unionByName(rows), months)
+        return before, after
 
     def fact(self) -> DataFrame:
         """The stored fact: every staged payment with its customer, date key and month."""
-        try:
-            df = self.spark.read.parquet(self.fact_path)
-        except AnalysisException:
-            raise FileNotFoundError(f"no fact written under {self.root}") from None
-        return df.where(~F.col("_tombstone")).select(*FCT_PAYMENT_COLUMNS, "payment_month")
+        return self.store.read("fct_payments").select(*FCT_PAYMENT_COLUMNS, "payment_month")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.schemas import LOAN_TEXT_COLUMNS, PAYMENT_TEXT_COLUMNS
-from ledgerlake.sources.files import read_loan_csv, read_payment_jsonl
+from ledgerlake.sources.files import read_csv_by_header, read_loan_csv, read_payment_jsonl
 from ledgerlake.sources.raw import SchemaMismatch, ingest_loans, ingest_payments
 
 HEADER = ",".join(f'"{c}"' for c in LOAN_TEXT_COLUMNS)
@@ -93,3 +93,20 @@ def test_ingest_checks_schema(spark):
     assert ingest_payments(pays).count() == 0
     with pytest.raises(SchemaMismatch):
         ingest_payments(pays.withColumnRenamed("amount", "amt"))
+
+
+def test_columns_stand_under_the_header_that_names_them(spark, tmp_path):
+    """Made-up files of three layouts, with line breaks, commas and quotes inside cells."""
+    (tmp_path / "a b.csv").write_text('"loan_id","note","status"\n"L1","x, ""y""\nz","open"\n"L2","","closed"\n')
+    (tmp_path / "b.csv").write_text('status,extra,loan_id\nopen,1,L3\n')
+    (tmp_path / "c.csv").write_text('"loan_id"\n"L4"\n')
+    rows = read_csv_by_header(spark, str(tmp_path), ["loan_id", "status", "note"]).collect()
+    assert sorted((r.loan_id, r.status, r.note, r.record_index) for r in rows) == [
+        ("L1", "open", 'x, "y"\nz', 1), ("L2", "closed", None, 2), ("L3", "open", None, 1), ("L4", None, None, 1)]
+
+
+@pytest.mark.parametrize("text", ['loan_id,status\nL1,open,more\n', 'loan_id,status\nL1\n'])
+def test_a_record_that_does_not_fit_its_header_fails(spark, tmp_path, text):
+    (tmp_path / "a.csv").write_text(text)
+    with pytest.raises(Exception):
+        read_csv_by_header(spark, str(tmp_path), ["loan_id", "status"]).collect()
