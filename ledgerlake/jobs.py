@@ -27,8 +27,8 @@ from ledgerlake.functions.json import (
 from ledgerlake.functions.text import clean_money as clean_money_col
 from ledgerlake.functions.text import normalize_category as normalize_category_col
 from ledgerlake.functions.text import parse_int, parse_number
-from ledgerlake.plans import (delinquency, history, instalments, orphans, profile, quality, reports, staging, star,
-                              warehouse)
+from ledgerlake.plans import (delinquency, forecast, history, instalments, orphans, profile, quality, reports, staging,
+                              star, warehouse)
 from ledgerlake.plans.quality_history import quality_history as payment_check_history
 from ledgerlake.sources.raw import (read_loan_changes, read_loan_records, read_payment_events, read_serviced_loans,
                                     read_serviced_payments)
@@ -441,6 +441,11 @@ def loan_balances(spark: SparkSession, tables_dir: str, as_of: _dt.date | str |
     return _stored(instalments.loan_balances(*_serviced(spark, tables_dir, as_of)), "loan_balances", root)
 
 
+def late_payment_forecast(spark: SparkSession, tables_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
+    """How likely the serviced portfolio's instalments are to be covered over 30 days late, a month ahead."""
+    return forecast.late_payment_forecast(*_serviced(spark, tables_dir, as_of))
+
+
 def source_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values, spread, casing, numbers and most frequent value of every raw column."""
     return profile.source_profile(_loans(spark, tables_dir), _payments(spark, tables_dir))
