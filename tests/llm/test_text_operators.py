@@ -334,3 +334,18 @@ def test_benchmark_items_without_an_id_or_of_few_words(spark):
     items = spark.createDataFrame([(None, item), (2, "the"), (3, "the end"), (4, item)], "item_id long, text string")
     found = decontamination.benchmark_copies(docs, items).collect()
     assert sorted(((r.doc_id, r.item_id, r.score) for r in found), key=str) == [(1, 4, 1.0), (1, None, 1.0)]
+
+
+def test_equal_lines_are_cut_into_equal_chunks(spark):
+    """Made-up texts that share 80 lines but begin and end differently."""
+    import pyarrow as pa
+    shared = [f"shared line number {i}" for i in range(80)]
+    texts = ["\n".join([*[f"own {k} {i}" for i in range(k)], *shared, f"end {k}"]) for k in (0, 3, 8)]
+    lines = line_dedup.Lines(pa.array(texts))
+    first, last, _ = lines.chunks()
+    found = [{tuple(texts[t].split("\n")[a:b + 1]) for t, a, b in
+              zip(lines.owner[first].tolist(), lines.line[first].tolist(), lines.line[last].tolist()) if t == text}
+             for text in range(3)]
+    common = set.intersection(*found)
+    assert sum(map(len, common)) > 40 and max(map(len, common)) < 30
+    assert line_dedup.Lines(pa.array(["", None, "one"])).chunks()[0].size == 0
