@@ -168,3 +168,30 @@ def test_only_one_whole_object_is_valid_json(spark):
     score = spark.createDataFrame([('{"annual_income":"700\\n"}',), ('{"annual_income":"700"}',)], "t string")
     b = borrower_columns(parse_borrower(repair_json(F.col("t"))))
     assert [r[0] for r in score.select(b["annual_income"]).collect()] == [None, 700.0]
+
+
+#: Made-up borrower texts and what repairing makes of them.
+REPAIRED = {
+    '{"a": 1}': '{"a": 1}',
+    ' \t{"a": 1}\n': '{"a": 1}',
+    '""a"": ""b""': '{"a": "b"}',
+    '"a": 1}': '{"a": 1}',
+    '{"a": 1': '{"a": 1}',
+    '{"a": 1, }': '{"a": 1}',
+    '{"a": {"b": 2,\n}, }': '{"a": {"b": 2}}',
+    '{"a": 1,': '{"a": 1}',
+    '{"a": 1,,}': '{"a": 1,}',
+    '{"a": ""}': '{"a": "}',
+    '{"a": "x, }"}': '{"a": "x}"}',
+    '{"a": 1} more': '{"a": 1} more}',
+    '""""': '{""}',
+    '[1]': '{[1]}',
+    '}': '{}',
+    '': '{}',
+    None: None,
+}
+
+
+def test_repaired_borrower_texts(spark):
+    rows = spark.createDataFrame([(t,) for t in REPAIRED], "t string")
+    assert {r.t: r.repaired for r in rows.select("t", repair_json(F.col("t")).alias("repaired")).collect()} == REPAIRED

@@ -13,8 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
+from landed import loan_rows
 from ledgerlake import jobs
-from ledgerlake.plans import history, instalments
+from ledgerlake.plans import history, instalments, staging
 from ledgerlake.schemas import RAW_LOAN_CHANGES, STG_LOAN_COLUMNS
 from ledgerlake.sources.raw import read_loan_changes, read_serviced_loans, read_serviced_payments
 
@@ -51,10 +52,9 @@ def plain_history(loans, changes):
 @pytest.fixture(scope="module")
 def odd(spark, data_root):
     d = str(data_root / "odd")
-    loans, _ = brute.stage_loans(rows_of(jobs.ingest_loans(spark, d)))
-    changes = read_loan_changes(spark, d).withColumn(
-        "at", F.timestamp_seconds(F.unix_seconds("extracted_at")).cast("timestamp"))
-    utc = [dict(r, at=r["extracted_at"].astimezone(dt.timezone.utc).replace(tzinfo=None)) for r in rows_of(changes)]
+    loans, _ = brute.stage_loans(loan_rows(jobs.ingest_loans(spark, d)))
+    changes = read_loan_changes(spark, d)
+    utc = [dict(r, at=r["extracted_at"].astimezone(dt.timezone.utc).replace(tzinfo=None)) for r in loan_rows(changes)]
     return d, plain_history(loans, utc)
 
 
@@ -103,7 +103,7 @@ def test_unreadable_changes_are_set_aside_once(spark):
     row = ("L1", "C1", "auto", "12x", "5", "12", "2024-01-01", "online", "active", "{}", "f", 2, dt.datetime(2025, 1, 1))
     changes = spark.createDataFrame([row, row], RAW_LOAN_CHANGES)
     assert [r.reject_reason for r in history.unreadable_changes(changes).collect()] == ["bad_principal"]
-    assert history.loan_history(jobs.dim_loans.__globals__["staging"].stg_loans(changes.limit(0)), changes).count() == 0
+    assert history.loan_history(staging.stg_loans(changes.limit(0)), changes).count() == 0
 
 
 # ------------------------------------------------------------------ schedule
@@ -132,7 +132,7 @@ def plain_schedule(loans, payments, as_of):
 @pytest.fixture(scope="module")
 def serviced(spark, data_root):
     d = str(data_root / "odd")
-    loans, _ = brute.stage_loans(rows_of(read_serviced_loans(spark, d)))
+    loans, _ = brute.stage_loans(loan_rows(read_serviced_loans(spark, d)))
     raw = rows_of(read_serviced_payments(spark, d))
     payments, _ = brute.stage_payments(raw)
     as_of = max(dt.date.fromisoformat(r["source_file"].split("dt=")[1][:10]) for r in raw)
