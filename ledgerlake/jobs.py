@@ -311,26 +311,27 @@ def approx_distinct_payment_ids(spark: SparkSession, tables_dir: str) -> DataFra
 
 # ----------------------------------------------------------------------- quality
 
-def _check(fn, table: str):
+def _check(name: str):
+    """The job that runs one check on the staged loans or payments."""
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        src = _stg_loans(spark, tables_dir) if table == "loans" else _stg_payments(spark, tables_dir)
-        return fn(src)
-    job.__doc__ = fn.__doc__
+        if name.startswith("stg_loans"):
+            return quality.loan_check(_stg_loans(spark, tables_dir), name)
+        return quality.payment_check(_stg_payments(spark, tables_dir), name)
     return job
 
 
-stg_loans_no_null_ids = _check(quality.stg_loans_no_null_ids, "loans")
-stg_loans_unique_ids = _check(quality.stg_loans_unique_ids, "loans")
-stg_loans_positive_principal = _check(quality.stg_loans_positive_principal, "loans")
-stg_loans_valid_interest_rate = _check(quality.stg_loans_valid_interest_rate, "loans")
-stg_loans_valid_product_type = _check(quality.stg_loans_valid_product_type, "loans")
-stg_loans_freshness = _check(quality.stg_loans_freshness, "loans")
-stg_loans_row_count = _check(quality.stg_loans_row_count, "loans")
-stg_payments_no_null_ids = _check(quality.stg_payments_no_null_ids, "payments")
-stg_payments_unique_ids = _check(quality.stg_payments_unique_ids, "payments")
-stg_payments_positive_amount = _check(quality.stg_payments_positive_amount, "payments")
-stg_payments_freshness = _check(quality.stg_payments_freshness, "payments")
-stg_payments_row_count = _check(quality.stg_payments_row_count, "payments")
+stg_loans_no_null_ids = _check("stg_loans_no_null_ids")
+stg_loans_unique_ids = _check("stg_loans_unique_ids")
+stg_loans_positive_principal = _check("stg_loans_positive_principal")
+stg_loans_valid_interest_rate = _check("stg_loans_valid_interest_rate")
+stg_loans_valid_product_type = _check("stg_loans_valid_product_type")
+stg_loans_freshness = _check("stg_loans_freshness")
+stg_loans_row_count = _check("stg_loans_row_count")
+stg_payments_no_null_ids = _check("stg_payments_no_null_ids")
+stg_payments_unique_ids = _check("stg_payments_unique_ids")
+stg_payments_positive_amount = _check("stg_payments_positive_amount")
+stg_payments_freshness = _check("stg_payments_freshness")
+stg_payments_row_count = _check("stg_payments_row_count")
 
 
 def fct_payments_referential_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Data-quality checks on the staged and fact tables.
 
-Each check is a set of aggregate metrics plus a verdict, returned as a
-one-row DataFrame (``passed`` first, then the metrics). ``quality_report``
+Each check is a verdict on aggregate metrics. On its own it is a one-row
+DataFrame (``passed`` first, then the metrics). ``quality_report``
 evaluates all thirteen checks with three scans in total, one per table, and
 returns one row per check. A failed check never stops anything.
 """
@@ -9,6 +9,7 @@ returns one row per check. A failed check never stops anything.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,102 +72,103 @@ def _invalid_types_text(bad_types: Column, null_types: Column) -> Column:
     return F.when(F.size(listed) == 0, F.lit("none")).otherwise(F.array_join(listed, ", "))
 
 
-# ------------------------------------------------------------------ single checks
+# ------------------------------------------------------------------ checks
 
-def stg_loans_no_null_ids(stg_loans: DataFrame) -> DataFrame:
-    m = stg_loans.agg(_count_if(F.col("loan_id").isNull()).alias("null_count"))
-    return m.select((F.col("null_count") == 0).alias("passed"), "null_count")
+@dataclass(frozen=True)
+class Check:
+    """A verdict on a table and what it is based on, in terms of the table's metrics."""
 
+    name: str
+    table: str
+    severity: str
+    description: str
+    passed: Column
+    metrics: dict[str, Column]
 
-def stg_loans_unique_ids(stg_loans: DataFrame) -> DataFrame:
-    m = stg_loans.agg(F.count(F.lit(1)).alias("total"), F.count_distinct("loan_id").alias("distinct"))
-    return m.select((F.col("total") == F.col("distinct")).alias("passed"), "total", "distinct")
 
-
-def stg_loans_positive_principal(stg_loans: DataFrame) -> DataFrame:
-    m = stg_loans.agg(_count_if(F.col("principal_amount") <= 0).alias("non_positive_count"))
-    return m.select((F.col("non_positive_count") == 0).alias("passed"), "non_positive_count")
-
-
-def stg_loans_valid_interest_rate(stg_loans: DataFrame) -> DataFrame:
-    m = stg_loans.agg(_count_if((F.col("interest_rate") < 0) | (F.col("interest_rate") > 100))
-                      .alias("out_of_range_count"))
-    return m.select((F.col("out_of_range_count") == 0).alias("passed"), "out_of_range_count")
-
-
-def stg_loans_valid_product_type(stg_loans: DataFrame,
-                                 valid_types: Sequence[str] = VALID_PRODUCT_TYPES) -> DataFrame:
-    bad = F.col("product_type").isNull() | ~F.col("product_type").isin(list(valid_types))
-    m = stg_loans.agg(F.array_sort(F.collect_set(F.when(bad, F.col("product_type")))).alias("b"),
-                      _count_if(F.col("product_type").isNull()).alias("n"))
-    count = (F.size("b") + F.when(F.col("n") > 0, 1).otherwise(0)).cast("long")
-    return m.select((count == 0).alias("passed"), count.alias("invalid_count"),
-                    _invalid_types_text(F.col("b"), F.col("n")).alias("invalid_types"))
-
-
-def stg_loans_freshness(stg_loans: DataFrame) -> DataFrame:
-    m = stg_loans.agg(F.max("origination_date").alias("newest_record"),
-                      F.count(F.lit(1)).alias("row_count"))
-    return m.select((F.col("row_count") > 0).alias("passed"), "newest_record", "row_count")
-
-
-def stg_loans_row_count(stg_loans: DataFrame, bounds: tuple[int, int] = LOAN_ROW_BOUNDS) -> DataFrame:
-    m = stg_loans.agg(F.count(F.lit(1)).alias("row_count"))
-    return m.select(F.col("row_count").between(*bounds).alias("passed"), "row_count")
+def _loan_checks(valid_types: Sequence[str] = VALID_PRODUCT_TYPES,
+                 bounds: tuple[int, int] = LOAN_ROW_BOUNDS) -> list[Check]:
+    c = F.col
+    invalid_count = (F.size(c("bad_types")) + F.when(c("null_types") > 0, 1).otherwise(0)).cast("long")
+    return [
+        Check("stg_loans_no_null_ids", "stg_loans", "ERROR", "No loan_id in stg_loans is NULL.",
+              c("loan_null_count") == 0, {"null_count": c("loan_null_count")}),
+        Check("stg_loans_unique_ids", "stg_loans", "ERROR", "Each loan_id occurs once in stg_loans.",
+              c("loan_rows") == c("loan_distinct"), {"total": c("loan_rows"), "distinct": c("loan_distinct")}),
+        Check("stg_loans_positive_principal", "stg_loans", "ERROR", "Every principal_amount in stg_loans is above zero.",
+              c("non_positive_principal") == 0, {"non_positive_count": c("non_positive_principal")}),
+        Check("stg_loans_valid_interest_rate", "stg_loans", "ERROR",
+              "Every interest_rate in stg_loans lies between 0 and 100.",
+              c("rate_out_of_range") == 0, {"out_of_range_count": c("rate_out_of_range")}),
+        Check("stg_loans_valid_product_type", "stg_loans", "ERROR",
+              "Every product_type in stg_loans is " + ", ".join(valid_types) + ".", invalid_count == 0,
+              {"invalid_count": invalid_count, "invalid_types": _invalid_types_text(c("bad_types"), c("null_types"))}),
+        Check("stg_loans_freshness", "stg_loans", "WARN", "stg_loans has rows; its newest origination date is reported.",
+              c("loan_rows") > 0, {"newest_record": c("loan_newest"), "row_count": c("loan_rows")}),
+        Check("stg_loans_row_count", "stg_loans", "ERROR", f"stg_loans holds between {bounds[0]} and {bounds[1]} rows.",
+              c("loan_rows").between(*bounds), {"row_count": c("loan_rows")}),
+    ]
 
 
-def stg_payments_no_null_ids(stg_payments: DataFrame) -> DataFrame:
-    m = stg_payments.agg(_count_if(F.col("payment_id").isNull()).alias("null_count"))
-    return m.select((F.col("null_count") == 0).alias("passed"), "null_count")
+def _payment_checks(bounds: tuple[int, int] = PAYMENT_ROW_BOUNDS) -> list[Check]:
+    c = F.col
+    return [
+        Check("stg_payments_no_null_ids", "stg_payments", "ERROR", "No payment_id in stg_payments is NULL.",
+              c("payment_null_count") == 0, {"null_count": c("payment_null_count")}),
+        Check("stg_payments_unique_ids", "stg_payments", "ERROR", "Each payment_id occurs once in stg_payments.",
+              c("payment_rows") == c("payment_distinct"), {"total": c("payment_rows"), "distinct": c("payment_distinct")}),
+        Check("stg_payments_positive_amount", "stg_payments", "ERROR", "Every amount in stg_payments is above zero.",
+              c("non_positive_amount") == 0, {"non_positive_count": c("non_positive_amount")}),
+        Check("stg_payments_freshness", "stg_payments", "WARN", "stg_payments has rows; its newest payment time is reported.",
+              c("payment_rows") > 0, {"newest_record": c("payment_newest"), "row_count": c("payment_rows")}),
+        Check("stg_payments_row_count", "stg_payments", "ERROR",
+              f"stg_payments holds between {bounds[0]} and {bounds[1]} rows.",
+              c("payment_rows").between(*bounds), {"row_count": c("payment_rows")}),
+    ]
 
 
-def stg_payments_unique_ids(stg_payments: DataFrame) -> DataFrame:
-    m = stg_payments.agg(F.count(F.lit(1)).alias("total"),
-                         F.count_distinct("payment_id").alias("distinct"))
-    return m.select((F.col("total") == F.col("distinct")).alias("passed"), "total", "distinct")
+def _referential_checks() -> list[Check]:
+    c = F.col
+    orphan_pct = percent(c("orphan_count"), F.greatest(c("total_payments"), F.lit(1)), half_even=True)
+    return [Check("fct_payments_referential_integrity", "fct_payments", "WARN",
+                  "Reports payment facts whose loan_id matches no staged loan.", F.lit(True),
+                  {"orphan_count": c("orphan_count"), "total_payments": c("total_payments"), "orphan_pct": orphan_pct})]
 
 
-def stg_payments_positive_amount(stg_payments: DataFrame) -> DataFrame:
-    m = stg_payments.agg(_count_if(F.col("amount") <= 0).alias("non_positive_count"))
-    return m.select((F.col("non_positive_count") == 0).alias("passed"), "non_positive_count")
+def _verdict(metrics: DataFrame, checks: list[Check], name: str) -> DataFrame:
+    """One check on its own: ``passed``, then its metrics. Metrics of other checks are not computed."""
+    check = next(x for x in checks if x.name == name)
+    return metrics.select(check.passed.alias("passed"), *[value.alias(key) for key, value in check.metrics.items()])
 
 
-def stg_payments_freshness(stg_payments: DataFrame) -> DataFrame:
-    m = stg_payments.agg(F.max("timestamp_utc").alias("newest_record"),
-                         F.count(F.lit(1)).alias("row_count"))
-    return m.select((F.col("row_count") > 0).alias("passed"), "newest_record", "row_count")
+def loan_check(stg_loans: DataFrame, name: str, valid_types: Sequence[str] = VALID_PRODUCT_TYPES,
+               bounds: tuple[int, int] = LOAN_ROW_BOUNDS) -> DataFrame:
+    """One of the checks on staged loans, by its name."""
+    return _verdict(stg_loans.agg(*_loan_metrics(valid_types)), _loan_checks(valid_types, bounds), name)
 
 
-def stg_payments_row_count(stg_payments: DataFrame,
-                           bounds: tuple[int, int] = PAYMENT_ROW_BOUNDS) -> DataFrame:
-    m = stg_payments.agg(F.count(F.lit(1)).alias("row_count"))
-    return m.select(F.col("row_count").between(*bounds).alias("passed"), "row_count")
+def payment_check(stg_payments: DataFrame, name: str, bounds: tuple[int, int] = PAYMENT_ROW_BOUNDS) -> DataFrame:
+    """One of the checks on staged payments, by its name."""
+    return _verdict(stg_payments.agg(*_payment_metrics()), _payment_checks(bounds), name)
 
 
 def fct_payments_referential_integrity(fct: DataFrame, dim_loans: DataFrame) -> DataFrame:
     """Orphan payment facts (no loan of equal id; NULL ids count). Reports only: always passes."""
-    m = _referential_metrics(fct, dim_loans)
-    pct = percent(F.col("orphan_count"), F.greatest(F.col("total_payments"), F.lit(1)), half_even=True)
-    return m.select(F.lit(True).alias("passed"), "orphan_count", "total_payments",
-                    pct.alias("orphan_pct"))
+    return _verdict(_referential_metrics(fct, dim_loans), _referential_checks(), "fct_payments_referential_integrity")
 
 
 # ----------------------------------------------------------------- the full report
 
-def _kv(*pairs: tuple[str, Column]) -> Column:
-    parts = []
-    for i, (name, value) in enumerate(pairs):
-        if i:
-            parts.append(F.lit(", "))
-        parts += [F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit("null"))]
-    return F.concat(*parts)
-
+def _report_rows(metrics: DataFrame, checks: list[Check]) -> DataFrame:
+    def shown(check: Check) -> Column:
+        pairs = [F.concat(F.lit(f"{key}="), F.coalesce(value.cast("string"), F.lit("null")))
+                 for key, value in check.metrics.items()]
+        return F.concat_ws(", ", *pairs)
 
-def _row(check: str, table: str, severity: str, passed: Column, description: str,
-         metrics: Column) -> Column:
-    return F.struct(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
-                    F.lit(severity).alias("severity"), passed.alias("passed"),
-                    F.lit(description).alias("description"), metrics.alias("metrics"))
+    return metrics.select(F.inline(F.array(*[
+        F.struct(F.lit(x.name).alias("check_name"), F.lit(x.table).alias("table_name"), F.lit(x.severity).alias("severity"),
+                 x.passed.alias("passed"), F.lit(x.description).alias("description"), shown(x).alias("metrics"))
+        for x in checks])))
 
 
 def quality_report(stg_loans: DataFrame, stg_payments: DataFrame, fct: DataFrame,
@@ -180,61 +182,9 @@ def quality_report(stg_loans: DataFrame, stg_payments: DataFrame, fct: DataFrame
     one-row result is unpivoted into its checks and the three sets are
     concatenated.
     """
-    lm = stg_loans.agg(*_loan_metrics(valid_types))
-    pm = stg_payments.agg(*_payment_metrics())
-    rm = _referential_metrics(fct, dim_loans)
-    c = F.col
-    invalid_count = (F.size(c("bad_types")) + F.when(c("null_types") > 0, 1).otherwise(0)).cast("long")
-    orphan_pct = percent(c("orphan_count"), F.greatest(c("total_payments"), F.lit(1)), half_even=True)
-    loan_rows = [
-        _row("stg_loans_no_null_ids", "stg_loans", "ERROR", c("loan_null_count") == 0,
-             "No loan_id in stg_loans is NULL.", _kv(("null_count", c("loan_null_count")))),
-        _row("stg_loans_unique_ids", "stg_loans", "ERROR", c("loan_rows") == c("loan_distinct"),
-             "Each loan_id occurs once in stg_loans.",
-             _kv(("total", c("loan_rows")), ("distinct", c("loan_distinct")))),
-        _row("stg_loans_positive_principal", "stg_loans", "ERROR", c("non_positive_principal") == 0,
-             "Every principal_amount in stg_loans is above zero.",
-             _kv(("non_positive_count", c("non_positive_principal")))),
-        _row("stg_loans_valid_interest_rate", "stg_loans", "ERROR", c("rate_out_of_range") == 0,
-             "Every interest_rate in stg_loans lies between 0 and 100.",
-             _kv(("out_of_range_count", c("rate_out_of_range")))),
-        _row("stg_loans_valid_product_type", "stg_loans", "ERROR", invalid_count == 0,
-             "Every product_type in stg_loans is " + ", ".join(valid_types) + ".",
-             _kv(("invalid_count", invalid_count),
-                 ("invalid_types", _invalid_types_text(c("bad_types"), c("null_types"))))),
-        _row("stg_loans_freshness", "stg_loans", "WARN", c("loan_rows") > 0,
-             "stg_loans has rows; its newest origination date is reported.",
-             _kv(("newest_record", c("loan_newest")), ("row_count", c("loan_rows")))),
-        _row("stg_loans_row_count", "stg_loans", "ERROR", c("loan_rows").between(*loan_bounds),
-             f"stg_loans holds between {loan_bounds[0]} and {loan_bounds[1]} rows.",
-             _kv(("row_count", c("loan_rows")))),
-    ]
-    payment_rows = [
-        _row("stg_payments_no_null_ids", "stg_payments", "ERROR", c("payment_null_count") == 0,
-             "No payment_id in stg_payments is NULL.", _kv(("null_count", c("payment_null_count")))),
-        _row("stg_payments_unique_ids", "stg_payments", "ERROR",
-             c("payment_rows") == c("payment_distinct"), "Each payment_id occurs once in stg_payments.",
-             _kv(("total", c("payment_rows")), ("distinct", c("payment_distinct")))),
-        _row("stg_payments_positive_amount", "stg_payments", "ERROR", c("non_positive_amount") == 0,
-             "Every amount in stg_payments is above zero.",
-             _kv(("non_positive_count", c("non_positive_amount")))),
-        _row("stg_payments_freshness", "stg_payments", "WARN", c("payment_rows") > 0,
-             "stg_payments has rows; its newest payment time is reported.",
-             _kv(("newest_record", c("payment_newest")), ("row_count", c("payment_rows")))),
-        _row("stg_payments_row_count", "stg_payments", "ERROR",
-             c("payment_rows").between(*payment_bounds),
-             f"stg_payments holds between {payment_bounds[0]} and {payment_bounds[1]} rows.",
-             _kv(("row_count", c("payment_rows")))),
-    ]
-    referential_rows = [
-        _row("fct_payments_referential_integrity", "fct_payments", "WARN", F.lit(True),
-             "Reports payment facts whose loan_id matches no staged loan.",
-             _kv(("orphan_count", c("orphan_count")), ("total_payments", c("total_payments")),
-                 ("orphan_pct", orphan_pct))),
-    ]
-    return (lm.select(F.inline(F.array(*loan_rows)))
-            .unionByName(pm.select(F.inline(F.array(*payment_rows))))
-            .unionByName(rm.select(F.inline(F.array(*referential_rows)))))
+    return (_report_rows(stg_loans.agg(*_loan_metrics(valid_types)), _loan_checks(valid_types, loan_bounds))
+            .unionByName(_report_rows(stg_payments.agg(*_payment_metrics()), _payment_checks(payment_bounds)))
+            .unionByName(_report_rows(_referential_metrics(fct, dim_loans), _referential_checks())))
 
 
 # ------------------------------------------------------- reference SQL (DuckDB)
