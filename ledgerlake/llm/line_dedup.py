@@ -136,7 +136,8 @@ def _again(found: DataFrame, same: list[str]) -> DataFrame:
 def _with_lists(texts: DataFrame, rows: DataFrame, column: str, name: str) -> DataFrame:
     """``texts`` with the values of ``column`` that ``rows`` has for their doc_id, as a list."""
     lists = rows.groupBy(F.col("doc_id").alias("of document")).agg(F.collect_set(column).alias("values"))
-    return (texts.join(lists, F.col("doc_id") == F.col("of document"), "left")
+    # The lists grow with the texts, so no worker is to hold them all.
+    return (texts.join(lists.hint("merge"), F.col("doc_id") == F.col("of document"), "left")
             .select("doc_id", "text", F.coalesce("values", F.array().cast(lists.schema["values"].dataType)).alias(name)))
 
 
@@ -173,7 +174,7 @@ def remove_repeated_lines(docs: DataFrame, column: str = "removed_lines") -> Dat
     """``docs`` with repeated passages cut from ``text``, and in ``column`` how many lines that were."""
     spans = repeated_passages(docs).groupBy(F.col("doc_id").alias("of document")).agg(
         F.collect_set(F.struct("line", "last")).alias(_REMOVED))
-    joined = docs.join(spans, docs["doc_id"] == spans["of document"], "left")
+    joined = docs.join(spans.hint("merge"), docs["doc_id"] == spans["of document"], "left")
     count = F.size(F.array_distinct(F.flatten(F.transform(
         _REMOVED, lambda span: F.sequence(span["line"], span["last"])))))
     return joined.withColumns({
