@@ -7,10 +7,9 @@ found with ``min``/``max`` over a struct whose leading fields are the
 ordering: Spark combines these partially on the map side, so at most one row
 per key and map task crosses the shuffle, whatever the skew.
 
-When the caller needs to mark the winning *rows* (for example to route the
-losers to a reject table), ``winning_positions`` returns the unique file
-position of each winner and the caller joins on that position, which is
-well spread and never skewed.
+A caller that needs the losers too, for example to route them to a reject table,
+keeps the winner's unique file position and joins on that, which is well spread
+and never skewed.
 """
 
 from __future__ import annotations
@@ -41,14 +40,3 @@ def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Colum
     agg = F.max if largest else F.min
     best = df.groupBy(*keys).agg(agg(F.struct(*fields)).alias("_w"))
     return best.select(*keys, *[F.col("_w")[c].alias(c) for c in keep if c not in keys])
-
-
-def winning_positions(df: DataFrame, key: str, order: Sequence[Column],
-                      position: Sequence[str] = ("source_file", "line_number")) -> DataFrame:
-    """File positions of the first row per key, with ``is_first = true``.
-
-    The position columns must be the last fields of ``order`` so that they
-    identify one line; join the result back on those columns.
-    """
-    w = first_per_key(df, key, order, list(position))
-    return w.select(*position, F.lit(True).alias("is_first"))

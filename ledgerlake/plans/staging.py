@@ -1,17 +1,18 @@
 """Staging: typed, deduplicated loans and payments, with every set-aside row and its reason.
 
-Both staging steps first *tag* each raw row with its parsed values and an
-outcome (``reject_reason`` NULL for a kept row). The staged table and the
-reject table are two filters of the same tagged table, so a job that needs
-both should materialise the tagged table once (``refresh_warehouse`` does).
-
 Deduplication happens before validation: the first row of a key wins even
 when it is unreadable, and later copies are rejected as duplicates.
+
+``first_loans`` and ``first_payments`` give the winning row of each key, parsed,
+with its file position and the reason if it can't be read. The staged tables are
+the readable ones. The rejects are all other rows, and only the position of raw
+rows is needed to tell these. A job that wants both should write the winning
+rows once (``refresh_warehouse`` does).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import parse_origination_date, parse_utc_timestamp
@@ -30,7 +31,7 @@ from ledgerlake.functions.text import (
     parse_int,
     parse_number,
 )
-from ledgerlake.operators.dedup import first_per_key, nulls_last, winning_positions
+from ledgerlake.operators.dedup import first_per_key, nulls_last
 from ledgerlake.plans import sql_fragments as sqlf
 from ledgerlake.schemas import LOAN_TEXT_COLUMNS, STG_LOAN_COLUMNS, STG_PAYMENT_COLUMNS
 
@@ -49,12 +50,6 @@ def drop_missing_keys(df: DataFrame, key: str = "loan_id") -> DataFrame:
     return df.where(has_key(F.col(key)))
 
 
-def first_seen_positions(raw: DataFrame, key: str = "loan_id") -> DataFrame:
-    """File position of the first row per non-missing key (source_file, then line_number)."""
-    return winning_positions(drop_missing_keys(raw, key), key,
-                             [F.col("source_file"), F.col("line_number")])
-
-
 def first_seen_loans(raw: DataFrame) -> DataFrame:
     """First row per loan_id in file order, all columns unchanged."""
     first = first_per_key(drop_missing_keys(raw), "loan_id", [F.col("source_file"), F.col("line_number")],
@@ -85,12 +80,6 @@ def parsed_loan_columns(df: DataFrame) -> DataFrame:
             .drop("_parsed_json"))
 
 
-PARSED_LOAN_COLUMNS = [
-    "p_principal", "p_date", "p_product", "json_valid", "p_rate", "p_term", "p_credit_score",
-    "p_employment", "p_annual_income", "p_years_employed", "fields_ok",
-]
-
-
 def loan_parse_reason() -> Column:
     """First failing parse rule of a parsed loan row, NULL when it parses."""
     return (F.when(F.col("p_principal").isNull(), "bad_principal")
@@ -115,62 +104,59 @@ def staged_loan_select() -> list[Column]:
     ]
 
 
-def tag_loans(raw: DataFrame) -> DataFrame:
-    """Every raw loan row with its parsed values and ``reject_reason`` (NULL when kept).
+def readable(first: DataFrame, columns: list[str]) -> DataFrame:
+    """The staged rows among the winning ones."""
+    return first.where(F.col("reject_reason").isNull()).select(*columns)
 
-    Reasons, first that applies: missing_key, duplicate, bad_principal,
-    bad_date, missing_product, bad_borrower_json, bad_rate, bad_term,
-    bad_borrower_fields.
 
-    Rows are parsed before they meet the first-seen positions: the join is
-    then the only shuffle, it carries parsed values instead of the long raw
-    JSON text, and the reason test afterwards reads plain columns.
-    """
-    parsed = parsed_loan_columns(raw).select(
-        "loan_id", "customer_id", "origination_channel", "status", *POSITION,
-        F.col("product_type").isNull().alias("product_missing"),
-        *[c for c in PARSED_LOAN_COLUMNS])
-    first = first_seen_positions(raw)
-    tagged = parsed.join(first, POSITION, "left")
-    reason = (F.when(~has_key(F.col("loan_id")), "missing_key")
-              .when(F.col("is_first").isNull(), "duplicate")
-              .otherwise(loan_parse_reason()))
-    return tagged.withColumn("reject_reason", reason).drop("is_first")
+def rejected(lines: DataFrame, first: DataFrame, key: str, repeated: Column) -> DataFrame:
+    """Every raw row but one copy of each staged one, with the first reason that applies.
 
-
-def stg_loans_from_tagged(tagged: DataFrame) -> DataFrame:
-    return tagged.where(F.col("reject_reason").isNull()).select(*staged_loan_select())
+    ``lines`` has a row per ``key`` and file position, and in ``copies`` how
+    often it was delivered; ``first`` the winning rows. ``repeated`` is the
+    reason of the others.
+    """
+    lines = lines.join(first.select(*POSITION, "reject_reason", F.lit(1).alias("_won")), POSITION, "left")
+    others = F.array_repeat(repeated, (F.col("copies") - F.coalesce("_won", F.lit(0))).cast("int"))
+    reasons = F.concat(others, F.array_compact(F.array("reject_reason")))
+    return lines.select(key, *POSITION, F.explode(reasons).alias("reject_reason"))
 
 
-def loan_rejects_from_tagged(tagged: DataFrame) -> DataFrame:
-    return tagged.where(F.col("reject_reason").isNotNull()).select(
-        "loan_id", "source_file", "line_number", "reject_reason")
+def positions(raw: DataFrame, key: str) -> DataFrame:
+    """How often each row was delivered, by its key and file position."""
+    return raw.groupBy(key, *POSITION).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def first_loans(raw: DataFrame) -> DataFrame:
-    """The first row in file order of each loan_id, typed, with ``reject_reason`` (NULL when it parses).
+    """The first row in file order of each loan_id, typed, with its position and ``reject_reason``.
 
-    Rows are parsed on the map side and the first row per loan_id is taken
-    with one partially combined aggregate that carries the parsed values and
-    the outcome; no row-level join is needed when the rejects are not wanted.
+    Reasons, first that applies: bad_principal, bad_date, missing_product,
+    bad_borrower_json, bad_rate, bad_term, bad_borrower_fields. Rows are parsed
+    on the map side and the first row per loan_id is taken with one partially
+    combined aggregate that carries the parsed values and the outcome.
     """
     parsed = (parsed_loan_columns(drop_missing_keys(raw))
               .withColumn("product_missing", F.col("product_type").isNull())
               .withColumn("reject_reason", loan_parse_reason())
               .select(*[c.alias(n) for c, n in zip(staged_loan_select(), STG_LOAN_COLUMNS)],
                       *POSITION, "reject_reason"))
-    return first_per_key(parsed, "loan_id", [F.col("source_file"), F.col("line_number")],
-                         [*STG_LOAN_COLUMNS[1:], "reject_reason"])
+    return first_per_key(parsed, "loan_id", [F.col(c) for c in POSITION],
+                         [*STG_LOAN_COLUMNS[1:], *POSITION, "reject_reason"])
 
 
 def stg_loans(raw: DataFrame) -> DataFrame:
     """Typed loans, one per loan_id: the first row in file order, when it parses."""
-    return first_loans(raw).where(F.col("reject_reason").isNull()).select(*STG_LOAN_COLUMNS)
+    return readable(first_loans(raw), STG_LOAN_COLUMNS)
+
 
+def loan_rejects(raw: DataFrame, first: DataFrame | None = None) -> DataFrame:
+    """Raw loan rows staging sets aside, each with the first reason that applies.
 
-def loan_rejects(raw: DataFrame) -> DataFrame:
-    """Raw loan rows staging sets aside, each with the first reason that applies."""
-    return loan_rejects_from_tagged(tag_loans(raw))
+    missing_key and duplicate come before the reasons of ``first_loans``, which
+    ``first`` has if it was stored before.
+    """
+    repeated = F.when(has_key(F.col("loan_id")), "duplicate").otherwise("missing_key")
+    return rejected(positions(raw, "loan_id"), first_loans(raw) if first is None else first, "loan_id", repeated)
 
 
 def conflicting_loan_duplicates(raw: DataFrame) -> DataFrame:
@@ -194,28 +180,9 @@ def payment_order() -> list[Column]:
     return nulls_last(F.col("timestamp")) + [F.col("source_file"), F.col("line_number")]
 
 
-def earliest_payment_positions(raw: DataFrame) -> DataFrame:
-    """File position of the kept line of each payment_id (NULL ids form one group)."""
-    return winning_positions(raw, "payment_id", payment_order())
-
-
-def _keep_one_copy(joined: DataFrame) -> DataFrame:
-    """Add ``is_kept``: true on exactly one copy of each payment_id's winning line.
-
-    Lines repeated by a file delivered twice share their position; a small
-    window over the position (a few identical rows at most, and already
-    clustered by the join) keeps one copy.
-    """
-    copy = F.row_number().over(Window.partitionBy(*POSITION).orderBy(F.col("source_file")))
-    return (joined.withColumn("_copy", copy)
-            .withColumn("is_kept", F.coalesce(F.col("is_first"), F.lit(False)) & (F.col("_copy") == 1))
-            .drop("is_first", "_copy"))
-
-
 def earliest_payment_per_id(raw: DataFrame) -> DataFrame:
     """One line per payment_id: smallest timestamp text, NULL last, ties by file order."""
-    first = first_per_key(raw, "payment_id", payment_order(), [c for c in raw.columns if c != "payment_id"])
-    return first.select(*raw.columns)
+    return earliest_lines(raw).select(*raw.columns)
 
 
 def parsed_payment_columns(df: DataFrame) -> DataFrame:
@@ -240,50 +207,35 @@ def staged_payment_select() -> list[Column]:
             *[F.col(c) for c in STG_PAYMENT_COLUMNS[3:]]]
 
 
-def tag_payments(raw: DataFrame) -> DataFrame:
-    """Every raw payment line with parsed values and ``reject_reason`` (NULL when kept).
-
-    Reasons, first that applies: duplicate, bad_amount, bad_timestamp. Lines
-    are parsed and their JSON flattened before the shuffle, so the raw JSON
-    text never crosses it.
-    """
-    parsed = parsed_payment_columns(raw).select(
-        "payment_id", "loan_id", *POSITION, "p_amount", "amount_ok", "timestamp_utc", "ts_ok",
-        *STG_PAYMENT_COLUMNS[4:])
-    joined = parsed.join(earliest_payment_positions(raw), POSITION, "left")
-    tagged = _keep_one_copy(joined)
-    reason = F.when(~F.col("is_kept"), "duplicate").otherwise(payment_parse_reason())
-    return tagged.withColumn("reject_reason", reason).drop("is_kept")
+def earliest_lines(lines: DataFrame) -> DataFrame:
+    """The line of each payment_id that staging keeps, with all its columns."""
+    return first_per_key(lines, "payment_id", payment_order(), [c for c in lines.columns if c != "payment_id"])
 
 
-def stg_payments_from_tagged(tagged: DataFrame) -> DataFrame:
-    return tagged.where(F.col("reject_reason").isNull()).select(*staged_payment_select())
+def first_payments(raw: DataFrame) -> DataFrame:
+    """The kept line of each payment_id, typed, with its timestamp text, position and ``reject_reason``.
 
-
-def payment_rejects_from_tagged(tagged: DataFrame) -> DataFrame:
-    return tagged.where(F.col("reject_reason").isNotNull()).select(
-        "payment_id", "source_file", "line_number", "reject_reason")
+    Lines are parsed and their JSON flattened on the map side, so the raw JSON
+    never crosses the one partially combined aggregate, where identical
+    repeated lines collapse too. Reasons: bad_amount, bad_timestamp.
+    """
+    return earliest_lines(parsed_payment_columns(raw).select(
+        *[c.alias(n) for c, n in zip(staged_payment_select(), STG_PAYMENT_COLUMNS)],
+        "timestamp", *POSITION, payment_parse_reason().alias("reject_reason")))
 
 
 def stg_payments(raw: DataFrame) -> DataFrame:
-    """Typed payments, one per payment_id, with UTC times and flattened JSON fields.
+    """Typed payments, one per payment_id, with UTC times and flattened JSON fields."""
+    return readable(first_payments(raw), STG_PAYMENT_COLUMNS)
 
-    Lines are parsed on the map side; the kept line per payment_id, with its
-    parsed values and outcome, comes out of one partially combined aggregate
-    (identical repeated lines collapse there too).
-    """
-    parsed = (parsed_payment_columns(raw)
-              .withColumn("reject_reason", payment_parse_reason())
-              .select(*[c.alias(n) for c, n in zip(staged_payment_select(), STG_PAYMENT_COLUMNS)],
-                      "timestamp", *POSITION, "reject_reason"))
-    first = first_per_key(parsed, "payment_id", payment_order(),
-                          [*STG_PAYMENT_COLUMNS[1:], "reject_reason"])
-    return first.where(F.col("reject_reason").isNull()).select(*STG_PAYMENT_COLUMNS)
 
+def payment_rejects(raw: DataFrame, first: DataFrame | None = None) -> DataFrame:
+    """Raw payment lines staging sets aside, each with its reason; extra copies of a repeated line are duplicates.
 
-def payment_rejects(raw: DataFrame) -> DataFrame:
-    """Raw payment lines staging sets aside, each with its reason."""
-    return payment_rejects_from_tagged(tag_payments(raw))
+    ``first`` has the rows of ``first_payments`` if they were stored before.
+    """
+    return rejected(positions(raw, "payment_id"), first_payments(raw) if first is None else first, "payment_id",
+                    F.lit("duplicate"))
 
 
 def conflicting_payment_duplicates(raw: DataFrame) -> DataFrame:
@@ -298,13 +250,6 @@ def conflicting_payment_duplicates(raw: DataFrame) -> DataFrame:
             .select("payment_id", "copies", "versions", F.col("_k._o1").alias("kept_timestamp")))
 
 
-__all__ = [
-    "STG_LOAN_COLUMNS", "drop_missing_keys", "first_seen_loans", "tag_loans", "stg_loans",
-    "loan_rejects", "conflicting_loan_duplicates", "earliest_payment_per_id", "tag_payments",
-    "stg_payments", "payment_rejects", "conflicting_payment_duplicates",
-]
-
-
 # ------------------------------------------------------- reference SQL (DuckDB)
 
 def _borrower_sql(obj: str, field: str, kind: str) -> tuple[str, str]:

@@ -3,9 +3,9 @@
 ``refresh_warehouse`` reads the landed loan and payment rows whole and writes
 every table of the warehouse: raw, staged, rejects, the star schema, the
 delinquency report, the quality report and the stage metrics. Each table is
-read back from storage before later steps use it, which cuts the lineage and
-lets the expensive tagging (parse, deduplicate, classify) run once for both
-the staged table and its rejects.
+read back from storage before later steps use it, which cuts the lineage. The
+winning row of each key is written once, parsed, for both the staged table and
+its rejects.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.plans import delinquency, quality, staging, star
+from ledgerlake.schemas import STG_LOAN_COLUMNS, STG_PAYMENT_COLUMNS
 from ledgerlake.sources.files import as_landed, read_loan_csv, read_payment_jsonl
 from ledgerlake.sources.raw import ingest_loans, ingest_payments
 from ledgerlake.sources.store import TableStore, new_run_id
@@ -114,15 +115,17 @@ def refresh_warehouse(spark: SparkSession, loan_records: DataFrame, payment_even
     raw_l = put(ingest_loans(loan_records), "raw_loans")
     raw_p = put(ingest_payments(payment_events), "raw_payments")
 
-    store.write(staging.tag_loans(raw_l), run, "_tagged_loans")
-    tagged_l = store.read(run, "_tagged_loans")
-    stg_l = put(staging.stg_loans_from_tagged(tagged_l), "stg_loans")
-    put(staging.loan_rejects_from_tagged(tagged_l), "loan_rejects")
+    def winners(df: DataFrame, name: str) -> DataFrame:
+        store.write(df, run, name)
+        return store.read(run, name)
+
+    first_l = winners(staging.first_loans(raw_l), "_first_loans")
+    stg_l = put(staging.readable(first_l, STG_LOAN_COLUMNS), "stg_loans")
+    put(staging.loan_rejects(raw_l, first_l), "loan_rejects")
 
-    store.write(staging.tag_payments(raw_p), run, "_tagged_payments")
-    tagged_p = store.read(run, "_tagged_payments")
-    stg_p = put(staging.stg_payments_from_tagged(tagged_p), "stg_payments")
-    put(staging.payment_rejects_from_tagged(tagged_p), "payment_rejects")
+    first_p = winners(staging.first_payments(raw_p), "_first_payments")
+    stg_p = put(staging.readable(first_p, STG_PAYMENT_COLUMNS), "stg_payments")
+    put(staging.payment_rejects(raw_p, first_p), "payment_rejects")
 
     dim_l = put(star.dim_loans(stg_l), "dim_loans")
     put(star.dim_customers(stg_l), "dim_customers")
