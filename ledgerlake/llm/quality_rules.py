@@ -8,7 +8,9 @@ so few labelled good documents are rejected, were the true rate above the limit,
 has to stay under the error budget. The first test that fails ends the stratum's
 rules, so the order needs no further correction; the budget is divided by the
 number of strata (Bonferroni). In all strata at once, at most ``max_loss`` of
-the good documents are then lost with confidence ``1 - error``. Where the labels
+the good documents are then lost with confidence ``1 - error``. Of the proven
+rules a stratum uses the first ones, as far as they pay: up to where labelled bad
+documents outnumber the good ones among the rejected by most. Where the labels
 prove nothing, nothing is rejected.
 
 Null and empty texts have no words and fail the base rules. A null stratum is
@@ -142,14 +144,16 @@ def first_rule() -> F.Column:
 
 
 def proven_rules(measures: DataFrame, labels: DataFrame, max_loss: float = MAX_LOSS, error: float = ERROR) -> DataFrame:
-    """One row per stratum: its number of labelled good documents and how many rules these prove.
+    """One row per stratum: its labelled good documents, how many rules these prove, and how many pay.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1: good); nulls and other values don't count.
+    ``labels`` has ``doc_id`` and ``quality`` (1: good, 0: bad); nulls and other values don't count.
     """
-    good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
-    lost = F.array(*[F.count_if(F.col("first_rule") <= number) for number in range(len(RULES))])
-    counts = stored(measures.where(~F.col("base_failed")).join(good, "doc_id")
-                    .groupBy("stratum").agg(F.count(F.lit(1)).alias("n_good"), lost.alias("lost")), "losses")
+    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    good = F.col("quality") == 1
+    rejected = [F.col("first_rule") <= number for number in range(len(RULES))]
+    counts = stored(measures.where(~F.col("base_failed")).join(known, "doc_id").groupBy("stratum").agg(
+        F.count_if(good).alias("n_good"), F.array(*[F.count_if(good & r) for r in rejected]).alias("lost"),
+        F.array(*[F.count_if(~good & r) for r in rejected]).alias("caught")), "losses")
     per_stratum = error / max(1, counts.count())
 
     @F.pandas_udf("int")
@@ -161,7 +165,11 @@ def proven_rules(measures: DataFrame, labels: DataFrame, max_loss: float = MAX_L
 
         return pd.Series([rules(n, losses) for n, losses in zip(n_good, lost)])
 
-    return counts.select("stratum", "n_good", proven("n_good", "lost").alias("n_rules"))
+    gains = F.slice(F.concat(F.array(F.lit(0).cast("long")), F.zip_with("caught", "lost", lambda c, g: c - g)),
+                    1, F.col("n_proven") + 1)
+    return (counts.withColumn("n_proven", proven("n_good", "lost"))
+            .select("stratum", "n_good", "n_proven",
+                    (F.array_position(gains, F.array_max(gains)) - 1).cast("int").alias("n_rules")))
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_loss: float = MAX_LOSS,

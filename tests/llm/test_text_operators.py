@@ -87,7 +87,18 @@ def test_rules_are_proven_for_each_stratum(spark):
     want = {n: next((k for k in range(32) if quality_rules.binomial_at_most(0 if k == 0 else n // 100, n, 0.02) > 0.025), 32)
             for n in (1000, 200)}
     found = quality_rules.proven_rules(measures, labels).collect()
-    assert {r.n_good: r.n_rules for r in found} == want == {1000: 32, 200: 1}
+    assert {r.n_good: r.n_proven for r in found} == want == {1000: 32, 200: 1}
+    # Without bad documents no rule pays.
+    assert {r.n_rules for r in found} == {0}
+
+
+def test_rules_are_used_as_far_as_they_pay(spark):
+    """Made-up measures: rule 3 rejects 50 bad documents, and rule 9 one more but two good ones."""
+    rows = [(i, "s", False, 3 if i < 50 else 9 if i < 53 else 32) for i in range(1000)]
+    measures = spark.createDataFrame(rows, "doc_id long, stratum string, base_failed boolean, first_rule int")
+    labels = spark.range(1000).select(F.col("id").alias("doc_id"), (F.col("id") > 50).cast("int").alias("quality"))
+    found = quality_rules.proven_rules(measures, labels).first()
+    assert (found.n_good, found.n_proven, found.n_rules) == (949, 32, 4)
 
 
 def test_proven_cutoffs_reject_junk_only(spark):
