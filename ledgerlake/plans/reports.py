@@ -127,10 +127,10 @@ def payments_outside_loan_term(payments: DataFrame, dim_loans: DataFrame) -> Dat
 def late_payment_arrivals(raw_payments: DataFrame, max_delay_days: int = 7) -> DataFrame:
     """Raw payment lines that landed more than ``max_delay_days`` after the payment's UTC date."""
     ts = parse_utc_timestamp(F.col("timestamp"))
+    # A line whose time can't be read has no delay either.
     out = (raw_payments.select("payment_id", "source_file", "line_number",
                                ts.alias("timestamp_utc"),
                                landing_date(F.col("source_file")).alias("landing_date"))
-           .where(F.col("timestamp_utc").isNotNull())
            .withColumn("days_late", F.datediff("landing_date", F.to_date("timestamp_utc")).cast("int")))
     return out.where(F.col("days_late") > max_delay_days)
 

@@ -195,3 +195,10 @@ REPAIRED = {
 def test_repaired_borrower_texts(spark):
     rows = spark.createDataFrame([(t,) for t in REPAIRED], "t string")
     assert {r.t: r.repaired for r in rows.select("t", repair_json(F.col("t")).alias("repaired")).collect()} == REPAIRED
+
+
+def test_dates_are_taken_apart_once_per_use(spark, capsys):
+    text = F.concat(F.lit("2024-01-"), F.col("id").cast("string"))
+    for parse, patterns in ((parse_utc_timestamp, 1), (parse_origination_date, 3)):
+        spark.range(5).where(parse(text).isNotNull()).explain()
+        assert capsys.readouterr().out.count("regexp_replace(") == patterns
