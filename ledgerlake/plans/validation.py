@@ -3,8 +3,9 @@
 Staging is forgiving (it repairs JSON, accepts several date layouts and
 money formats); the contract here states the canonical form each source
 system should send, so that drift can be measured and reported to the
-sender. Every rule is a column expression; each table is validated in one
-pass that emits one row per (record, violated rule).
+sender. Every rule is a column expression over the record and its parsed
+parts; each table is validated in one pass that emits one row per (record,
+violated rule).
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import parse_utc_timestamp
 from ledgerlake.functions.json import STRICT_JSON
+from ledgerlake.functions.text import once
 
 # Canonical values the landed records should use.
 LOAN_ID = r"^L[0-9]{10}\z"
@@ -57,28 +59,33 @@ def _allowed(field: str, values: list[str]) -> Column:
 
 
 def _object(text: Column, schema: str) -> Column:
-    """The one strict JSON object that ``text`` is, in an array; NULL for any other text.
+    """The one strict JSON object that ``text`` is; NULL for any other text.
 
     An object after the text marks the end, so nothing can follow unseen.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"1"}]')),
-                         f"array<{schema[:-1]},_end:string>>", STRICT_JSON)
-    whole = (F.size(parsed) == 2) & (F.try_element_at(parsed, F.lit(2))["_end"] == "1")
-    return F.when(whole & F.try_element_at(parsed, F.lit(1)).isNotNull(), F.slice(parsed, 1, 1))
+    def first(parsed: Column) -> Column:
+        whole = (F.size(parsed) == 2) & (F.try_element_at(parsed, F.lit(2))["_end"] == "1")
+        return F.when(whole, F.try_element_at(parsed, F.lit(1)))
+
+    return once(F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"1"}]')),
+                            f"array<{schema[:-1]},_end:string>>", STRICT_JSON), first)
 
 
 def _violations(df: DataFrame, table: str, record_id: str, rules: list[Column]) -> DataFrame:
+    # An outer explode, because Spark would work out all rules again to leave out records without violations.
     found = F.filter(F.array(*rules), lambda r: r.isNotNull())
     return (df.select(F.lit(table).alias("table_name"), "source_file", "line_number",
-                      F.col(record_id).alias("record_id"), F.explode(found).alias("v"))
+                      F.col(record_id).alias("record_id"), found.alias("found"))
+            .select("table_name", "source_file", "line_number", "record_id", F.explode_outer("found").alias("v"))
+            .where(F.col("v").isNotNull())
             .select("table_name", "source_file", "line_number", "record_id",
                     F.col("v.field").alias("field"), F.col("v.rule").alias("rule")))
 
 
 def loan_record_violations(loans: DataFrame) -> DataFrame:
     """One row per loan record and violated rule."""
-    obj = F.element_at(_object(F.col("borrower_info"), _BORROWER), 1)
-    n_obj = F.size(_object(F.col("borrower_info"), _BORROWER))
+    loans = loans.withColumn("_borrower", _object(F.col("borrower_info"), _BORROWER))
+    obj = F.col("_borrower")
     keys = F.json_object_keys(F.col("borrower_info"))
     rules = [
         _required("loan_id"), _pattern("loan_id", LOAN_ID, "format"),
@@ -100,15 +107,15 @@ def loan_record_violations(loans: DataFrame) -> DataFrame:
         _required("status"), _allowed("status", STATUSES),
         _required("borrower_info"),
         _rule("borrower_info", "json_object", F.col("borrower_info").isNotNull()
-              & (F.col("borrower_info") != "") & ~F.coalesce(n_obj == 1, F.lit(False))),
-        _rule("borrower_info", "known_keys", F.coalesce(n_obj == 1, F.lit(False))
+              & (F.col("borrower_info") != "") & obj.isNull()),
+        _rule("borrower_info", "known_keys", obj.isNotNull()
               & (F.size(F.array_except(keys, F.array(*[F.lit(k) for k in BORROWER_KEYS]))) > 0)),
-        _rule("borrower_info.credit_score", "integer_300_850", F.coalesce(n_obj == 1, F.lit(False))
+        _rule("borrower_info.credit_score", "integer_300_850", obj.isNotNull()
               & ~F.coalesce(obj["credit_score"].rlike(PLAIN_INTEGER)
                             & obj["credit_score"].try_cast("int").between(300, 850), F.lit(False))),
-        _rule("borrower_info.annual_income", "non_negative_number", F.coalesce(n_obj == 1, F.lit(False))
+        _rule("borrower_info.annual_income", "non_negative_number", obj.isNotNull()
               & ~F.coalesce(obj["annual_income"].rlike(PLAIN_DECIMAL), F.lit(False))),
-        _rule("borrower_info.years_employed", "non_negative_integer", F.coalesce(n_obj == 1, F.lit(False))
+        _rule("borrower_info.years_employed", "non_negative_integer", obj.isNotNull()
               & ~F.coalesce(obj["years_employed"].rlike(PLAIN_INTEGER), F.lit(False))),
     ]
     return _violations(loans, "loan_records", "loan_id", rules)
@@ -116,12 +123,11 @@ def loan_record_violations(loans: DataFrame) -> DataFrame:
 
 def payment_event_violations(payments: DataFrame) -> DataFrame:
     """One row per payment line and violated rule."""
-    method = F.element_at(_object(F.col("payment_method"), _METHOD), 1)
-    n_method = F.size(_object(F.col("payment_method"), _METHOD))
-    meta = F.element_at(_object(F.col("metadata"), _META), 1)
-    n_meta = F.size(_object(F.col("metadata"), _META))
-    ts = F.col("timestamp")
-    has_method = F.coalesce(n_method == 1, F.lit(False))
+    payments = (payments.withColumn("_method", _object(F.col("payment_method"), _METHOD))
+                .withColumn("_meta", _object(F.col("metadata"), _META))
+                .withColumn("_time", parse_utc_timestamp(F.col("timestamp"))))
+    method, meta, ts, time = F.col("_method"), F.col("_meta"), F.col("timestamp"), F.col("_time")
+    has_method = method.isNotNull()
     rules = [
         _required("payment_id"), _pattern("payment_id", PAYMENT_ID, "format"),
         _required("loan_id"), _pattern("loan_id", LOAN_ID, "format"),
@@ -129,8 +135,8 @@ def payment_event_violations(payments: DataFrame) -> DataFrame:
         _rule("amount", "positive", F.col("amount").rlike(PLAIN_AMOUNT)
               & (F.col("amount").try_cast("double") <= 0)),
         _required("timestamp"),
-        _rule("timestamp", "iso_8601", ts.isNotNull() & (ts != "") & parse_utc_timestamp(ts).isNull()),
-        _rule("timestamp", "explicit_zone", ts.isNotNull() & parse_utc_timestamp(ts).isNotNull()
+        _rule("timestamp", "iso_8601", ts.isNotNull() & (ts != "") & time.isNull()),
+        _rule("timestamp", "explicit_zone", ts.isNotNull() & time.isNotNull()
               & ~ts.rlike(ZONED_TIMESTAMP)),
         _required("payment_method"),
         _rule("payment_method", "json_object", F.col("payment_method").isNotNull() & ~has_method),
@@ -139,8 +145,8 @@ def payment_event_violations(payments: DataFrame) -> DataFrame:
         _rule("payment_method.details.last_four", "four_digits", has_method
               & F.coalesce(method["type"] != "check", F.lit(True))
               & ~F.coalesce(method["details"]["last_four"].rlike(r"^[0-9]{4}\z"), F.lit(False))),
-        _rule("metadata", "json_object", F.col("metadata").isNotNull() & ~F.coalesce(n_meta == 1, F.lit(False))),
-        _rule("metadata.source", "allowed_values", F.coalesce(n_meta == 1, F.lit(False))
+        _rule("metadata", "json_object", F.col("metadata").isNotNull() & meta.isNull()),
+        _rule("metadata.source", "allowed_values", meta.isNotNull()
               & ~F.coalesce(meta["source"].isin(SOURCES), F.lit(False))),
     ]
     return _violations(payments, "payment_events", "payment_id", rules)

@@ -1,5 +1,7 @@
 """The contract for raw records on made-up loans and payments, each with one fault."""
 
+from pyspark.sql import functions as F
+
 from ledgerlake.plans.validation import quarantined_records, raw_schema_validation
 from ledgerlake.schemas import RAW_LOANS, RAW_PAYMENTS
 
@@ -44,3 +46,11 @@ def test_each_fault_is_reported_once(spark):
     got = {(row["source_file"], row["line_number"]): row["violations"] for row in found}
     assert got == {(file, i): expected for file, faults in (("a.csv", LOAN_FAULTS), ("a.jsonl", PAYMENT_FAULTS))
                    for i, (_, expected) in enumerate(faults) if expected}
+
+
+def test_each_json_text_is_parsed_once(spark, capsys):
+    def table(schema):
+        return spark.range(5).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    raw_schema_validation(table(RAW_LOANS), table(RAW_PAYMENTS)).explain()
+    assert capsys.readouterr().out.count("from_json(") == 3
