@@ -31,26 +31,30 @@ def _looks(loans: DataFrame, payments: DataFrame, as_of: _dt.date | str) -> Data
 
     Both days on which an instalment looks at its loan's payments are put among
     these, so that one running total per loan serves all of its instalments.
+    The instalments take their terms along. Joined to them afterwards, these
+    would look small enough to be sent to every task, because Spark judges
+    their size by the number of loans.
     """
     last = F.lit(str(as_of)).cast("date")
     due = (loans.where("n_due > 0").select("*", F.explode(F.sequence(F.lit(1), "n_due")).alias("instalment_no"))
            .withColumn("due_date", F.add_months("origination_date", F.col("instalment_no"))))
     days = F.array(*[F.struct(F.lit(kind).alias("kind"), F.date_add("due_date", after).alias("day"))
                      for kind, after in ((1, -AHEAD), (2, GRACE))])
-    looks = due.select("loan_id", "instalment_no", F.explode(days).alias("at")).select("loan_id", "instalment_no", "at.*")
+    terms = ["loan_id", "instalment_no", "due_date", "origination_date", "instalment"]
+    looks = due.select(*terms, F.explode(days).alias("at")).select(*terms, "at.*")
     paid = payments.select("loan_id", F.lit(0).alias("kind"), "day", "cents", F.col("day").alias("paid_on"))
     so_far = (Window.partitionBy("loan_id").orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, 0))
     seen = (looks.unionByName(paid, allowMissingColumns=True)
             .withColumn("total", F.coalesce(F.sum("cents").over(so_far), F.lit(0)))
             .withColumn("latest", F.max("paid_on").over(so_far)).where("kind > 0")
-            .groupBy("loan_id", "instalment_no").agg(
+            .groupBy(*terms).agg(
                 F.max(F.when(F.col("kind") == 1, F.col("total"))).alias("before"),
                 F.max(F.when(F.col("kind") == 1, F.col("latest"))).alias("latest"),
                 F.max(F.when(F.col("kind") == 2, F.col("total"))).alias("after")))
     behind = F.col("instalment_no") - 1 - F.expr("before div instalment")
     silent = F.datediff(F.date_sub("due_date", AHEAD), F.coalesce("latest", "origination_date"))
     known = F.datediff(last, "due_date") >= GRACE
-    return due.join(seen, ["loan_id", "instalment_no"]).select(
+    return seen.select(
         "loan_id", "instalment_no", "due_date", _clamp(behind, -2, 4).cast("int").alias("behind"),
         _clamp(F.floor(silent / 31), 0, 3).cast("int").alias("silent"),
         F.when(known, F.col("after") < F.col("instalment_no") * F.col("instalment")).alias("late"))

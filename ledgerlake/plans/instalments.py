@@ -80,7 +80,8 @@ def instalment_ledger(loans: DataFrame, payments: DataFrame, as_of: _dt.date | s
     due = (scheduled.where(F.col("n_due") > 0)
            .select("*", F.explode(F.sequence(F.lit(1), "n_due")).alias("instalment_no"))
            .withColumn("due_date", F.add_months("origination_date", F.col("instalment_no"))))
-    return (due.join(covered, ["loan_id", "instalment_no"], "left")
+    # Without the hint Spark would judge a side's size by its rows before the explode, and might send all of it to every task.
+    return (due.join(covered.hint("merge"), ["loan_id", "instalment_no"], "left")
             .withColumn("days_late", F.datediff(F.coalesce("paid_on", F.lit(str(as_of)).cast("date")), "due_date"))
             .select("loan_id", "instalment_no", "due_date", (F.col("instalment") / 100).alias("instalment"),
                     "paid_on", "days_late"))

@@ -34,3 +34,12 @@ def test_forecast_beats_the_overall_share_and_never_looks_ahead(spark, data_root
     before = {(r.loan_id, r.instalment_no): r.probability for r in late_payment_forecast(loans, cut, earlier).collect()}
     both = before.keys() & rows.keys()
     assert len(both) > 500 and all(abs(before[k] - rows[k].probability) < 1e-12 for k in both)
+
+
+def test_no_instalments_are_sent_to_every_task(spark, capsys):
+    loans = spark.range(9).selectExpr("cast(id AS string) AS loan_id", "date'2024-01-01' + cast(id AS int) AS origination_date",
+                                      "12 AS term_months", "1000.0D AS principal_amount", "5.0D AS interest_rate")
+    payments = loans.selectExpr("loan_id", "cast(origination_date AS timestamp_ntz) AS timestamp_utc", "90.0D AS amount")
+    late_payment_forecast(loans, payments, dt.date(2024, 9, 1)).explain()
+    # Only the rates are joined, which have a row per day and look.
+    assert capsys.readouterr().out.count("Join") == 1
