@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from ledgerlake.plans.validation import quarantined_records, raw_schema_validation
+from ledgerlake.plans.validation import payment_event_violations, quarantined_records, raw_schema_validation
 from ledgerlake.schemas import RAW_LOANS, RAW_PAYMENTS
 
 BORROWER = '{"credit_score": 700, "employment": "nurse", "annual_income": 50000, "years_employed": 3}'
@@ -54,3 +54,9 @@ def test_each_json_text_is_parsed_once(spark, capsys):
 
     raw_schema_validation(table(RAW_LOANS), table(RAW_PAYMENTS)).explain()
     assert capsys.readouterr().out.count("from_json(") == 3
+
+
+def test_each_time_is_parsed_once(spark, capsys):
+    payments = spark.range(5).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in RAW_PAYMENTS.fields])
+    payment_event_violations(payments).explain()
+    assert capsys.readouterr().out.count("regexp_replace(") == 1
