@@ -35,8 +35,8 @@ class IncrementalPaymentFact(PaymentStream):
         super().__init__(spark, root)
         self.dim_loans = dim_loans
 
-    def take(self, update: Update, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        before, after = super().take(update, batch)
+    def take(self, update: Update, lines: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
+        before, after = super().take(update, lines, number)
         line = ["payment_id", *POSITION]
         old = before.select(*[F.col(c).alias(f"old_{c}") for c in line], F.col("timestamp_utc").alias("old_time"))
         same_id = F.col("payment_id").eqNullSafe(F.col("old_payment_id"))
@@ -54,4 +54,4 @@ class IncrementalPaymentFact(PaymentStream):
 
     def fact(self) -> DataFrame:
         """The stored fact: every staged payment with its customer, date key and month."""
-        return self.store.read("fct_payments").select(*FCT_PAYMENT_COLUMNS, "payment_month")
+        return self.table("fct_payments").select(*FCT_PAYMENT_COLUMNS, "payment_month")

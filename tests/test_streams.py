@@ -7,6 +7,7 @@ from ledgerlake import jobs
 from ledgerlake.sources.raw import read_loan_changes
 from ledgerlake.streaming.incremental import IncrementalPaymentFact
 from ledgerlake.streaming.loans import LoanChangeStream
+from ledgerlake.streaming.payments import PaymentStream
 
 
 def same(got, want):
@@ -52,3 +53,17 @@ def test_loan_change_stream(spark, data_root, scratch, deliver):
     deliver(stream, read_loan_changes(spark, d), [[2], [0, 1], [2]])
     same(stream.dimension(jobs.dim_loans(spark, d)), jobs.loan_upsert(spark, d))
     same(stream.quarantine(), jobs.loan_change_quarantine(spark, d))
+
+
+def test_a_run_of_several_batches_merges_their_lines_once(spark, data_root, scratch):
+    d = str(data_root / "odd")
+    stream = PaymentStream(spark, f"{scratch}/state")
+    for part in ([0], [1, 2]):
+        rows = jobs.ingest_payments(spark, d).where(F.pmod(F.xxhash64("source_file"), F.lit(3)).isin(part))
+        rows.repartition(3, "line_number").write.mode("append").parquet(f"{scratch}/landing")
+        stream.run(f"{scratch}/landing", files_per_trigger=1)
+    commits = spark.read.parquet(f"{scratch}/state/_commits")
+    assert commits.select("batch").distinct().count() > 4
+    assert commits.where("table = 'payment_lines'").select("run").distinct().count() == 2
+    same(stream.staged(), jobs.stg_payments(spark, d))
+    same(stream.rejects(), jobs.payment_rejects(spark, d))
