@@ -110,3 +110,17 @@ def test_a_record_that_does_not_fit_its_header_fails(spark, tmp_path, text):
     (tmp_path / "a.csv").write_text(text)
     with pytest.raises(Exception):
         read_csv_by_header(spark, str(tmp_path), ["loan_id", "status"]).collect()
+
+
+def test_record_positions_do_not_shuffle_the_records(spark, scratch):
+    spark.range(6).selectExpr("concat('{\"payment_id\":\"', id, '\"}') AS value").coalesce(1).write.text(f"{scratch}/lines")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        records = read_payment_jsonl(spark, f"{scratch}/lines")
+        plan = records._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert [(r.payment_id, r.record_index) for r in records.orderBy("record_index").collect()] == [
+            (str(i), i + 1) for i in range(6)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
