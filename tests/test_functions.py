@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import parse_origination_date, parse_utc_timestamp
+from ledgerlake.functions.dates import landing_date, parse_origination_date, parse_utc_timestamp
 from ledgerlake.functions.json import (
     borrower_columns,
     borrower_valid,
@@ -202,3 +202,22 @@ def test_dates_are_taken_apart_once_per_use(spark, capsys):
     for parse, patterns in ((parse_utc_timestamp, 1), (parse_origination_date, 3)):
         spark.range(5).where(parse(text).isNotNull()).explain()
         assert capsys.readouterr().out.count("regexp_replace(") == patterns
+
+
+def test_landing_day_is_searched_once(spark, capsys):
+    files = ["payments/dt=2024-02-29/a.jsonl", "payments/dt=2023-02-29/a.jsonl", "payments/a.jsonl", None]
+    rows = spark.createDataFrame([(f,) for f in files], "f string").select(landing_date(F.col("f")).alias("day"))
+    assert [r.day for r in rows.collect()] == [dt.date(2024, 2, 29), None, None, None]
+    spark.range(5).select(landing_date(F.col("id").cast("string")).alias("day")).explain()
+    assert capsys.readouterr().out.count("regexp_extract(") == 1
+
+
+def test_white_space_around_a_time_is_trimmed_once(spark, capsys):
+    spark.range(5).select(parse_utc_timestamp(F.col("id").cast("string")).alias("t")).explain()
+    assert capsys.readouterr().out.lower().count("trim(") == 1
+
+
+def test_offsets_up_to_a_day_are_applied(spark):
+    values = ["2024-01-02T00:00+23:59", "2024-01-02 00:00:30.5-2359", "2024-01-02T00:00Z"]
+    assert _one_col(spark, values, parse_utc_timestamp) == [
+        dt.datetime(2024, 1, 1, 0, 1), dt.datetime(2024, 1, 2, 23, 59, 30, 500000), dt.datetime(2024, 1, 2)]
