@@ -72,11 +72,10 @@ def _object(text: Column, schema: str) -> Column:
 
 
 def _violations(df: DataFrame, table: str, record_id: str, rules: list[Column]) -> DataFrame:
-    # An outer explode, because Spark would work out all rules again to leave out records without violations.
-    found = F.filter(F.array(*rules), lambda r: r.isNotNull())
+    # An outer explode, because Spark would work out all rules again to leave out empty arrays. Rules that hold are left
+    # out after it, because a filter of the array would keep the rules out of the generated code.
     return (df.select(F.lit(table).alias("table_name"), "source_file", "line_number",
-                      F.col(record_id).alias("record_id"), found.alias("found"))
-            .select("table_name", "source_file", "line_number", "record_id", F.explode_outer("found").alias("v"))
+                      F.col(record_id).alias("record_id"), F.explode_outer(F.array(*rules)).alias("v"))
             .where(F.col("v").isNotNull())
             .select("table_name", "source_file", "line_number", "record_id",
                     F.col("v.field").alias("field"), F.col("v.rule").alias("rule")))

@@ -60,3 +60,9 @@ def test_each_time_is_parsed_once(spark, capsys):
     payments = spark.range(5).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in RAW_PAYMENTS.fields])
     payment_event_violations(payments).explain()
     assert capsys.readouterr().out.count("regexp_replace(") == 1
+
+
+def test_rules_are_worked_out_in_generated_code(spark, capsys):
+    payments = spark.range(5).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in RAW_PAYMENTS.fields])
+    payment_event_violations(payments).explain()
+    assert "filter(array(" not in capsys.readouterr().out
