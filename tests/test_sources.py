@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.schemas import LOAN_TEXT_COLUMNS, PAYMENT_TEXT_COLUMNS
+from ledgerlake.sources.buckets import BucketStore, Update, by
 from ledgerlake.sources.files import read_csv_by_header, read_loan_csv, read_payment_jsonl
 from ledgerlake.sources.raw import SchemaMismatch, ingest_loans, ingest_payments
 
@@ -124,3 +125,17 @@ def test_record_positions_do_not_shuffle_the_records(spark, scratch):
             (str(i), i + 1) for i in range(6)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_rows_grouped_within_their_bucket_are_shuffled_once(spark, scratch):
+    plans = []
+
+    def largest(rows):
+        found = rows.groupBy("_bucket", "id").agg(F.max("n").alias("n"))
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    update = Update(BucketStore(spark, scratch, {"numbers": ("id string, n long", by("id"))}))
+    rows = spark.createDataFrame([("A00001", 1), ("A00001", 3), ("B00001", 2), (None, 4), (None, 5)], "id string, n long")
+    assert {tuple(r) for r in update.replace("numbers", rows, within=largest).collect()} == {("A00001", 3), ("B00001", 2), (None, 5)}
+    assert plans[0].count("Exchange ") == 1
