@@ -15,6 +15,8 @@ from ledgerlake.functions.json import (
     repair_json,
 )
 from ledgerlake.functions.text import clean_money, normalize_category, parse_int, parse_number
+from ledgerlake.plans.staging import parsed_payments
+from ledgerlake.schemas import RAW_PAYMENTS
 
 
 def _one_col(spark, values, expr):
@@ -221,3 +223,14 @@ def test_offsets_up_to_a_day_are_applied(spark):
     values = ["2024-01-02T00:00+23:59", "2024-01-02 00:00:30.5-2359", "2024-01-02T00:00Z"]
     assert _one_col(spark, values, parse_utc_timestamp) == [
         dt.datetime(2024, 1, 1, 0, 1), dt.datetime(2024, 1, 2, 23, 59, 30, 500000), dt.datetime(2024, 1, 2)]
+
+
+def test_each_json_text_of_a_payment_is_parsed_once(spark):
+    # Made-up payment line.
+    line = ("P1", "L1", "7.50", "2024-01-05T10:00:00+0130", '{"type": "card", "details": {"last_four": "0042", "bank": "B"}}',
+            '{"source": "web", "user_agent": "U"}', "a.jsonl", 1)
+    parsed = parsed_payments(spark.createDataFrame(spark.sparkContext.parallelize([line]), RAW_PAYMENTS))
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 2
+    assert tuple(parsed.first()) == ("P1", "L1", 7.5, dt.datetime(2024, 1, 5, 8, 30), "card", "0042", "B", "web", "U",
+                                     "2024-01-05T10:00:00+0130", "a.jsonl", 1, None)
