@@ -1,11 +1,14 @@
 """File readers, record positions and input schema checks on small hand-written files."""
 
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.schemas import LOAN_TEXT_COLUMNS, PAYMENT_TEXT_COLUMNS
+from ledgerlake.sources import buckets
 from ledgerlake.sources.buckets import BucketStore, Update, by
 from ledgerlake.sources.files import read_csv_by_header, read_loan_csv, read_payment_jsonl
 from ledgerlake.sources.raw import SchemaMismatch, ingest_loans, ingest_payments
@@ -139,3 +142,14 @@ def test_rows_grouped_within_their_bucket_are_shuffled_once(spark, scratch):
     rows = spark.createDataFrame([("A00001", 1), ("A00001", 3), ("B00001", 2), (None, 4), (None, 5)], "id string, n long")
     assert {tuple(r) for r in update.replace("numbers", rows, within=largest).collect()} == {("A00001", 3), ("B00001", 2), (None, 5)}
     assert plans[0].count("Exchange ") == 1
+
+
+def test_added_rows_of_one_file_can_be_read_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(buckets, "PART_BYTES", 4096)
+    store = BucketStore(spark, scratch, {"lines": ("line string", None)})
+    update = Update(store)
+    update.add("lines", spark.range(5000).selectExpr("sha2(string(id), 256) AS line").coalesce(1), 0)
+    update.commit()
+    [file] = Path(scratch).glob("lines/run=*/_bucket=0/*.parquet")
+    assert pq.ParquetFile(file).num_row_groups > 5
+    assert store.read("lines").distinct().count() == 5000
